@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import decode_utf8, event_time, is_utf8, op_label
+from tidemark.functions import audit_stamp, date_parts, decode_utf8, event_time, is_utf8, op_label
 from tidemark.spec import CORRUPT_COLUMN, FLAT, TableSpec
 
 CHANGE_OPS = ("c", "u", "r", "d")
@@ -54,6 +54,7 @@ EVENT_COLUMNS = [
     "before",
     "after",
     "_malformed",
+    "_not_json",
     "_no_payload",
 ]
 
@@ -63,21 +64,31 @@ def _json_options() -> dict[str, str]:
 
 
 def _decoded(records: DataFrame) -> DataFrame:
-    """Broker coordinates plus the value and key as text; the raw bytes are not kept."""
-    cols = [
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("kafka_ts"),
-        decode_utf8("value").alias("raw_value"),
-        F.col("value").isNull().alias("is_tombstone"),
-        F.coalesce(is_utf8("value"), F.lit(True)).alias("_utf8"),
-    ]
+    """Broker coordinates plus the value and key as text; the raw bytes are not kept.
+
+    Records that already carry their value as text (`raw_value`, as in the archive) are
+    taken as they are.
+    """
+    ts = F.col("timestamp") if "timestamp" in records.columns else F.col("kafka_ts")
+    if "value" in records.columns:
+        text = [
+            decode_utf8("value").alias("raw_value"),
+            F.col("value").isNull().alias("is_tombstone"),
+            F.coalesce(is_utf8("value"), F.lit(True)).alias("_utf8"),
+        ]
+    else:
+        text = [
+            F.col("raw_value"),
+            F.col("raw_value").isNull().alias("is_tombstone"),
+            F.lit(True).alias("_utf8"),
+        ]
     if "key" in records.columns:
-        cols.append(decode_utf8("key").alias("record_key"))
+        key = decode_utf8("key").alias("record_key")
+    elif "record_key" in records.columns:
+        key = F.col("record_key")
     else:
-        cols.append(F.lit(None).cast("string").alias("record_key"))
-    return records.select(*cols)
+        key = F.lit(None).cast("string").alias("record_key")
+    return records.select("topic", "partition", "offset", ts.alias("kafka_ts"), *text, key)
 
 
 def _parse_barrier(df: DataFrame, parsed: Column) -> DataFrame:
@@ -122,6 +133,7 @@ def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
         pl["before"].alias("before"),
         pl["after"].alias("after"),
         _malformed_flag().alias("_malformed"),
+        (~F.col("_utf8") | F.col("_parsed").isNull()).alias("_not_json"),
         pl.isNull().alias("_no_payload"),
     )
 
@@ -158,6 +170,7 @@ def parse_flat(records: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(pl.isNotNull() & (op == "d"), row).alias("before"),
         F.when(pl.isNotNull() & ~F.coalesce(op == "d", F.lit(False)), row).alias("after"),
         _malformed_flag().alias("_malformed"),
+        (~F.col("_utf8") | F.col("_parsed").isNull()).alias("_not_json"),
         pl.isNull().alias("_no_payload"),
     )
 
@@ -180,32 +193,39 @@ def image() -> Column:
     return F.when(F.col("cdc_op") == "d", F.col("before")).otherwise(F.col("after"))
 
 
-def failure_reason(keys: tuple[str, ...] | list[str]) -> Column:
-    """First failing test, or null for a change that can be applied."""
+def failure_reason(keys: tuple[str, ...] | list[str], strict: bool = True) -> Column:
+    """First failing test, or null for a change that can be applied.
+
+    With `strict`, a declared field of the wrong JSON type makes the record malformed
+    (it cannot be applied faithfully).  Without it only the structure is tested: JSON
+    object with an object payload, a known op, the image and its key, which is enough
+    to attribute a change to a key.
+    """
     img = image()
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | img[k].isNull()
     op = F.col("cdc_op")
+    malformed = F.col("_malformed") if strict else (~F.col("is_tombstone") & F.col("_not_json"))
     return (
         F.when(F.col("is_tombstone"), F.lit(TOMBSTONE))
-        .when(F.col("_malformed"), F.lit(MALFORMED))
+        .when(malformed, F.lit(MALFORMED))
         .when(F.col("_no_payload") | op.isNull() | ~op.isin(*CHANGE_OPS), F.lit(UNKNOWN_OP))
         .when(img.isNull(), F.lit(MISSING_IMAGE))
         .when(key_null, F.lit(NULL_KEY))
     )
 
 
-def classify(events: DataFrame, spec: TableSpec) -> DataFrame:
+def classify(events: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
     """Add `failure_reason`: null for an applicable change, else the first failing test."""
-    return events.withColumn("failure_reason", failure_reason(spec.keys))
+    return events.withColumn("failure_reason", failure_reason(spec.keys, strict))
 
 
-def valid_changes(events: DataFrame, spec: TableSpec) -> DataFrame:
+def valid_changes(events: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
     """Applicable changes only, with the key columns lifted out of the image."""
     img = image()
     return (
-        classify(events, spec)
+        classify(events, spec, strict)
         .filter(F.col("failure_reason").isNull())
         .select("*", *[img[k].alias(k) for k in spec.keys])
         .drop("failure_reason")
@@ -224,8 +244,6 @@ def deletes(events: DataFrame) -> DataFrame:
 
 def archive_rows(events: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Archive view of events: both images dropped, times and labels added, UTC date parts."""
-    from tidemark.functions import audit_stamp, date_parts
-
     stamp = processed_at if processed_at is not None else audit_stamp()
     return events.select(
         "topic",
@@ -250,8 +268,6 @@ def archive_rows(events: DataFrame, processed_at: Column | None = None) -> DataF
 
 def quarantine_rows(classified: DataFrame, failed_at: Column | None = None) -> DataFrame:
     """Dead-letter view of records that failed a test, with their key text and the reason."""
-    from tidemark.functions import audit_stamp
-
     stamp = failed_at if failed_at is not None else audit_stamp()
     return classified.filter(F.col("failure_reason").isNotNull()).select(
         "topic",
@@ -267,8 +283,6 @@ def quarantine_rows(classified: DataFrame, failed_at: Column | None = None) -> D
 
 def legacy_dead_letters(records: DataFrame, failed_at: Column | None = None) -> DataFrame:
     """The original dead-letter rule: every null-valued record, with a fixed reason."""
-    from tidemark.functions import audit_stamp
-
     stamp = failed_at if failed_at is not None else audit_stamp()
     return records.filter(F.col("value").isNull()).select(
         "topic",

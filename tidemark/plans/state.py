@@ -92,9 +92,17 @@ def stale_state_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stored orders that no valid change ever mentions, which no change will ever remove."""
     shop = Shop(spark, root)
     spec = shop.spec("orders")
-    mentioned = valid_changes(shop.events("orders"), spec).select("id").distinct()
+    mentioned = valid_changes(shop.events("orders"), spec, strict=False).select("id").distinct()
     return (
         shop.table("order_state")
         .join(mentioned, "id", "left_anti")
         .select("id", "status", "updated_at", "_cdc_lsn")
     )
+
+
+def preview_table(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The first `n` live orders by id: the ad hoc look at current state (a top-n, not a sort)."""
+    shop = Shop(spark, root)
+    spec = shop.spec("orders")
+    live = st.current_state(shop.events("orders"), spec)
+    return live.orderBy("id").limit(n).select(*spec.row_fields)
