@@ -18,7 +18,13 @@ def prior_max(
     (a per-key sequence of at most `chunks` rows) is folded in afterwards.
     """
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *keys, order_col).withColumn("_slice", F.spark_partition_id())
+    # The slice number is the range partition's index; it is materialized once (reliable
+    # checkpoint) so both uses below see the same slicing, even if a task is retried.
+    sliced = (
+        df.repartitionByRange(n, *keys, order_col)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     slice_key = keys + ["_slice"]
     in_slice = Window.partitionBy(*slice_key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max(value_col).over(in_slice))

@@ -1,8 +1,454 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used as independent tests.
+"""Reference SQL (DuckDB dialect) stating what jobs return, used as independent tests.
 
-Each statement reads the tables as views under their own names.
+Each statement reads the tables as views under their own names (`change_feed`,
+`order_state`, `product_export`, `dlq_history`, `capture_tables`).  The statements
+restate the rules with DuckDB's own JSON functions, so they do not share code or
+parsing behaviour with the Spark jobs they check.
+
+Statements whose job stamps a write time (`_cdc_processed_at`, `processed_at`,
+`failed_at`) select every other column; tests compare those columns only.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# Declared row fields and their JSON kinds: int (64-bit integer), int32, str, bool.
+ORDERS_FIELDS = {
+    "id": "int",
+    "customer_id": "int",
+    "product_id": "int",
+    "quantity": "int32",
+    "total_price": "str",
+    "status": "str",
+    "created_at": "int",
+    "updated_at": "int",
+}
+CUSTOMERS_FIELDS = {"id": "int", "name": "str", "email": "str", "phone": "str", "created_at": "int"}
+PRODUCTS_FIELDS = {
+    "id": "int",
+    "name": "str",
+    "category": "str",
+    "price": "str",
+    "in_stock": "bool",
+    "updated_at": "int",
+}
+SQL_TYPES = {"int": "BIGINT", "int32": "INTEGER", "str": "VARCHAR", "bool": "BOOLEAN"}
+
+
+def _kind_ok(doc: str, path: str, kind: str) -> str:
+    """The JSON value at `path` is absent, null, or of the declared kind."""
+    t = f"json_type({doc}, '{path}')"
+    if kind == "str":
+        return f"({t} IS NULL OR {t} IN ('VARCHAR', 'NULL'))"
+    if kind == "bool":
+        return f"({t} IS NULL OR {t} IN ('BOOLEAN', 'NULL'))"
+    if kind == "int":
+        return f"({t} IS NULL OR {t} IN ('UBIGINT', 'BIGINT', 'NULL'))"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('UBIGINT', 'BIGINT') "
+        f"AND TRY_CAST(json_extract_string({doc}, '{path}') AS INTEGER) IS NOT NULL))"
+    )
+
+
+def _value(doc: str, path: str, kind: str) -> str:
+    """The typed value at `path`, null when absent, null or of another kind."""
+    t = f"json_type({doc}, '{path}')"
+    v = f"json_extract_string({doc}, '{path}')"
+    if kind == "str":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {v} END"
+    if kind == "bool":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) END"
+    return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({v} AS {SQL_TYPES[kind]}) END"
+
+
+def _envelope_changes(topic: str, fields: dict[str, str], strict: bool, source: str = "change_feed") -> str:
+    """Valid enveloped changes of one topic, one row per broker position.
+
+    Columns: part, off, op, lsn, ts_ms, src_ts_ms, then the image's row fields.
+    """
+    img_fields = ",\n        ".join(f"{_value('img', '$.' + f, k)} AS {f}" for f, k in fields.items())
+    type_tests = " AND ".join(
+        _kind_ok("s", f"$.payload.{side}.{f}", k) for side in ("before", "after") for f, k in fields.items()
+    )
+    strict_sql = f"AND {type_tests}" if strict else ""
+    return f"""
+    SELECT DISTINCT part, off, op, lsn, ts_ms, src_ts_ms,
+        {img_fields}
+    FROM (
+        SELECT part, off, s,
+            json_extract_string(s, '$.payload.op') AS op,
+            {_value('s', '$.payload.source.lsn', 'int')} AS lsn,
+            {_value('s', '$.payload.ts_ms', 'int')} AS ts_ms,
+            {_value('s', '$.payload.source.ts_ms', 'int')} AS src_ts_ms,
+            CASE WHEN json_extract_string(s, '$.payload.op') = 'd'
+                 THEN json_extract(s, '$.payload.before') ELSE json_extract(s, '$.payload.after') END AS img
+        FROM (
+            SELECT "partition" AS part, "offset" AS off, try(decode(value)) AS s
+            FROM {source}
+            WHERE topic = '{topic}' AND value IS NOT NULL
+        ) AS rec
+        WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+          AND json_type(s, '$.payload') = 'OBJECT'
+          AND json_type(s, '$.payload.op') = 'VARCHAR'
+          AND json_extract_string(s, '$.payload.op') IN ('c', 'u', 'r', 'd')
+          {strict_sql}
+    ) AS ev
+    WHERE json_type(img) = 'OBJECT' AND json_type(img, '$.id') IN ('UBIGINT', 'BIGINT')
+    """
+
+
+def _latest_state(candidates: str, fields: dict[str, str], extra: str = "") -> str:
+    cols = ", ".join(fields)
+    return f"""
+    SELECT {cols}, {extra} op, lsn FROM (
+        SELECT *, ROW_NUMBER() OVER (
+            PARTITION BY id ORDER BY lsn DESC NULLS LAST, prio DESC, off DESC NULLS LAST) AS rn
+        FROM ({candidates}) AS cand
+    ) AS ranked
+    WHERE rn = 1 AND op <> 'd'
+    """
+
+
+ORDERS_TOPIC = "dbserver1.public.orders"
+CUSTOMERS_TOPIC = "dbserver1.public.customers"
+PRODUCTS_TOPIC = "dbserver1.public.products"
+
+VALID_ORDERS_CHANGES = _envelope_changes(ORDERS_TOPIC, ORDERS_FIELDS, strict=True)
+ORDERS_CHANGES_ANY_TYPES = _envelope_changes(ORDERS_TOPIC, ORDERS_FIELDS, strict=False)
+VALID_CUSTOMERS_CHANGES = _envelope_changes(CUSTOMERS_TOPIC, CUSTOMERS_FIELDS, strict=True)
+CUSTOMERS_CHANGES_ANY_TYPES = _envelope_changes(CUSTOMERS_TOPIC, CUSTOMERS_FIELDS, strict=False)
+
+_ORDER_COLS = ", ".join(ORDERS_FIELDS)
+_CUSTOMER_COLS = ", ".join(CUSTOMERS_FIELDS)
+
+# Orders current state over the whole feed, without the write-time column.
+ORDERS_CURRENT_STATE_SQL = f"""
+SELECT {_ORDER_COLS}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(f"SELECT *, 1 AS prio FROM ({VALID_ORDERS_CHANGES}) AS c", ORDERS_FIELDS, "ts_ms,")}) AS s
+"""
+
+# Customers current state over the whole feed, without the write-time column.
+CUSTOMERS_CURRENT_STATE_SQL = f"""
+SELECT {_CUSTOMER_COLS}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(f"SELECT *, 1 AS prio FROM ({VALID_CUSTOMERS_CHANGES}) AS c", CUSTOMERS_FIELDS, "ts_ms,")}) AS s
+"""
+
+_STORED_CANDIDATES = f"""
+SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, _cdc_op AS op, _cdc_lsn AS lsn,
+       NULL::BIGINT AS ts_ms, NULL::BIGINT AS src_ts_ms, {_ORDER_COLS},
+       0 AS prio, _cdc_event_time AS stored_time
+FROM order_state
+"""
+
+
+def _stored_plus(changes: str) -> str:
+    return f"""
+    {_STORED_CANDIDATES}
+    UNION ALL
+    SELECT *, 1 AS prio, NULL::TIMESTAMP AS stored_time FROM ({changes}) AS c
+    """
+
+
+# Stored orders state with every valid change applied, without the write-time column.
+APPLY_CHANGES_SQL = f"""
+SELECT {_ORDER_COLS},
+       CASE WHEN prio = 0 THEN CAST(stored_time AS TIMESTAMP) ELSE make_timestamp(ts_ms * 1000) END AS _cdc_event_time,
+       op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(_stored_plus(VALID_ORDERS_CHANGES), ORDERS_FIELDS, "ts_ms, prio, stored_time,")}) AS s
+"""
+
+# Orders state as of 2026-03-09 00:00 UTC from stored rows and changes committed before it.
+STATE_AS_OF_SQL = f"""
+SELECT {_ORDER_COLS}, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(_stored_plus(
+    f"SELECT * FROM ({VALID_ORDERS_CHANGES}) AS v WHERE src_ts_ms IS NOT NULL AND src_ts_ms < 1773014400000"
+), ORDERS_FIELDS, "ts_ms, prio,")}) AS s
+"""
+
+# Live orders per exact status.
+ORDERS_BY_STATUS_SQL = f"""
+SELECT status, COUNT(*) AS orders FROM ({ORDERS_CURRENT_STATE_SQL}) AS s GROUP BY status
+"""
+
+# The 100 live orders with the smallest ids.
+PREVIEW_TABLE_SQL = f"""
+SELECT {_ORDER_COLS} FROM ({ORDERS_CURRENT_STATE_SQL}) AS s ORDER BY id LIMIT 100
+"""
+
+# Stored orders never mentioned by a change that names a key.
+STALE_STATE_ROWS_SQL = f"""
+SELECT id, status, updated_at, _cdc_lsn FROM order_state
+WHERE id NOT IN (SELECT id FROM ({ORDERS_CHANGES_ANY_TYPES}) AS c)
+"""
+
+# Top ten keys per table topic by number of changes.
+HOT_KEYS_SQL = f"""
+SELECT topic, CAST(rk AS INTEGER) AS rank, id, changes FROM (
+    SELECT topic, id, changes,
+           ROW_NUMBER() OVER (PARTITION BY topic ORDER BY changes DESC, id ASC) AS rk
+    FROM (
+        SELECT '{ORDERS_TOPIC}' AS topic, id, COUNT(*) AS changes FROM ({ORDERS_CHANGES_ANY_TYPES}) AS o GROUP BY id
+        UNION ALL
+        SELECT '{CUSTOMERS_TOPIC}' AS topic, id, COUNT(*) AS changes FROM ({CUSTOMERS_CHANGES_ANY_TYPES}) AS c GROUP BY id
+    ) AS counts
+) AS ranked WHERE rk <= 10
+"""
+
+# Orders changes delivered after a newer change of the same key in the same partition.
+LATE_RECORDS_SQL = f"""
+SELECT part AS "partition", off AS "offset", id, lsn AS src_lsn, op AS cdc_op, max_prior_lsn FROM (
+    SELECT *, MAX(lsn) OVER (PARTITION BY part, id ORDER BY off
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_lsn
+    FROM ({ORDERS_CHANGES_ANY_TYPES}) AS c WHERE lsn IS NOT NULL
+) AS w WHERE max_prior_lsn > lsn
+"""
+
+# Archived changes per table topic, UTC event day and operation label.
+CHANGE_COUNTS_BY_DAY_SQL = f"""
+SELECT topic, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day,
+       CASE op WHEN 'c' THEN 'INSERT' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE'
+               WHEN 'r' THEN 'SNAPSHOT' ELSE 'UNKNOWN' END AS op_label,
+       COUNT(*) AS changes
+FROM (
+    SELECT DISTINCT topic, "partition", "offset",
+        CASE WHEN json_valid(s) AND json_type(s, '$.payload.op') = 'VARCHAR'
+             THEN json_extract_string(s, '$.payload.op') END AS op,
+        CASE WHEN json_valid(s) THEN {_value('s', '$.payload.ts_ms', 'int')} END AS ts_ms
+    FROM (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic IN ('{ORDERS_TOPIC}', '{CUSTOMERS_TOPIC}') AND value IS NOT NULL) AS r
+) AS e
+GROUP BY ALL
+"""
+
+_LAGS = f"""
+SELECT DISTINCT topic, "partition", "offset", epoch_ms("timestamp") AS append_ms,
+    CASE WHEN topic = '{PRODUCTS_TOPIC}' THEN {_value('s', '$.payload.__source_ts_ms', 'int')}
+         ELSE {_value('s', '$.payload.source.ts_ms', 'int')} END AS commit_ms
+FROM (SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS s FROM change_feed
+      WHERE topic IN ('{ORDERS_TOPIC}', '{CUSTOMERS_TOPIC}', '{PRODUCTS_TOPIC}')) AS r
+WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+"""
+
+# Per data topic and UTC commit hour: count, largest and mean commit-to-append lag.
+CAPTURE_LAG_SQL = f"""
+SELECT topic, make_timestamp((commit_ms // 3600000) * 3600000 * 1000) AS hour,
+       COUNT(*) AS events, MAX(append_ms - commit_ms) AS max_lag_ms, AVG(append_ms - commit_ms) AS avg_lag_ms
+FROM ({_LAGS}) AS l WHERE commit_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+# Per topic partition: records, distinct offsets, offset range, next position.
+PARTITION_POSITIONS_SQL = """
+SELECT topic, "partition", COUNT(*) AS records, COUNT(DISTINCT "offset") AS distinct_offsets,
+       MIN("offset") AS min_offset, MAX("offset") AS max_offset, MAX("offset") + 1 AS next_offset
+FROM change_feed GROUP BY topic, "partition"
+"""
+
+# Positions delivered more than once and whether the copies are identical.
+REDELIVERIES_SQL = """
+SELECT topic, "partition", "offset", COUNT(*) AS copies,
+       COUNT(DISTINCT (epoch_us("timestamp"), coalesce(hex(key), '~'), coalesce(hex(value), '~'))) = 1
+       AND COUNT(DISTINCT (key IS NULL, value IS NULL)) = 1 AS identical
+FROM change_feed GROUP BY topic, "partition", "offset" HAVING COUNT(*) > 1
+"""
+
+# Dead letters per topic, reason and UTC day of failure.
+DEAD_LETTER_SUMMARY_SQL = """
+SELECT topic, failure_reason, CAST(timezone('UTC', failed_at) AS DATE) AS day,
+       COUNT(*) AS "rows", COUNT(DISTINCT ("partition", "offset")) AS records
+FROM dlq_history GROUP BY ALL
+"""
+
+# Dead letters no older than 60 days at 2026-03-02 00:00 UTC.
+EXPIRE_DEAD_LETTERS_SQL = """
+SELECT * FROM dlq_history WHERE failed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+# Change records appended on or after 2026-03-09 00:00 UTC.
+EXPIRE_CHANGE_RECORDS_SQL = """
+SELECT * FROM change_feed WHERE "timestamp" >= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""
+
+# Topic of each registered table.
+TOPIC_NAME_SQL = """
+SELECT DISTINCT table_name, schema_name, 'dbserver1.' || schema_name || '.' || table_name AS topic
+FROM capture_tables
+"""
+
+# Feed rows outside heartbeat and connector-error topics.
+DROP_INTERNAL_TOPICS_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS kafka_ts FROM change_feed
+WHERE NOT starts_with(topic, '__') AND NOT starts_with(topic, 'debezium')
+"""
+
+# Feed rows of subscribed registered tables, tagged with the table name.
+ROUTE_BY_TABLE_SQL = """
+SELECT t.table_name, f.topic, f."partition", f."offset"
+FROM change_feed AS f
+JOIN (SELECT DISTINCT table_name, 'dbserver1.' || schema_name || '.' || table_name AS topic
+      FROM capture_tables WHERE subscribed) AS t ON f.topic = t.topic
+"""
+
+# Exported prices as decimals and canonical text.
+DECIMAL_STRINGS_SQL = r"""
+SELECT id, price,
+       CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(18, 2)) END AS price_dec,
+       CAST(CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(18, 2)) END AS VARCHAR) AS price_text
+FROM product_export
+"""
+
+# Stored order times as timestamps and back.
+EPOCH_TEMPORALS_SQL = """
+SELECT id, make_timestamp(created_at * 1000) AS created_ts, make_timestamp(updated_at * 1000) AS updated_ts,
+       updated_at AS updated_ms
+FROM order_state
+"""
+
+# Distinct delete keys of orders (null counts once), permissive reading.
+_ORDERS_PERMISSIVE = f"""
+SELECT DISTINCT "partition" AS part, "offset" AS off, s,
+    CASE WHEN json_type(s, '$.payload.op') = 'VARCHAR' THEN json_extract_string(s, '$.payload.op') END AS op,
+    {_value('s', '$.payload.source.lsn', 'int')} AS lsn,
+    json_type(s, '$.payload.before') = 'OBJECT' AS has_before,
+    json_type(s, '$.payload.after') = 'OBJECT' AS has_after,
+    {_value('s', '$.payload.before.id', 'int')} AS before_id,
+    {_value('s', '$.payload.after.id', 'int')} AS after_id
+FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+      WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS r
+WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+"""
+
+DISTINCT_DELETE_KEYS_SQL = f"""
+SELECT DISTINCT before_id AS id FROM ({_ORDERS_PERMISSIVE}) AS e WHERE op = 'd' AND has_before
+"""
+
+# Stored orders without those deleted anywhere in the feed.
+HARD_DELETE_SQL = f"""
+SELECT * FROM order_state
+WHERE id NOT IN (SELECT id FROM ({DISTINCT_DELETE_KEYS_SQL}) AS d WHERE id IS NOT NULL)
+"""
+
+# Highest-LSN upsert per after-image key.
+LATEST_PER_KEY_SQL = f"""
+SELECT after_id AS id, CAST(part AS INTEGER) AS "partition", off AS "offset", lsn AS src_lsn, op AS cdc_op FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY after_id ORDER BY lsn DESC NULLS LAST, off DESC) AS rn
+    FROM ({_ORDERS_PERMISSIVE}) AS e WHERE op IN ('c', 'u', 'r') AND has_after
+) AS r WHERE rn = 1
+"""
+
+# Events, distinct upsert keys and distinct delete keys of the orders feed (null counts once).
+BATCH_COUNTS_SQL = f"""
+SELECT
+  (SELECT COUNT(*) FROM change_feed WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS events,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT after_id FROM ({_ORDERS_PERMISSIVE}) AS e
+                         WHERE op IN ('c', 'u', 'r') AND has_after) AS u) AS upserts,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT before_id FROM ({_ORDERS_PERMISSIVE}) AS e
+                         WHERE op = 'd' AND has_before) AS d) AS delete_keys
+"""
+
+# After-image fields of orders missing from the declared schema.
+UNDECLARED_FIELDS_SQL = f"""
+SELECT field, COUNT(*) AS records, MIN(ts) AS first_ts_ms FROM (
+    SELECT DISTINCT "partition", "offset", unnest(json_keys(s, '$.payload.after')) AS field,
+           {_value('s', '$.payload.source.ts_ms', 'int')} AS ts
+    FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS r
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s, '$.payload.after') = 'OBJECT'
+) AS k
+WHERE field NOT IN ({", ".join(f"'{f}'" for f in ORDERS_FIELDS)})
+GROUP BY field
+"""
+
+# Products state: export rows as LSN-0 snapshots, then the flat products topic.
+_VALID_PRODUCTS_CHANGES = f"""
+SELECT DISTINCT part, off, op, lsn, ts_ms, {", ".join(PRODUCTS_FIELDS)} FROM (
+    SELECT "partition" AS part, "offset" AS off,
+        json_extract_string(s, '$.payload.__op') AS op,
+        {_value('s', '$.payload.__lsn', 'int')} AS lsn,
+        {_value('s', '$.payload.__source_ts_ms', 'int')} AS ts_ms,
+        {", ".join(f"{_value('s', '$.payload.' + f, k)} AS {f}" for f, k in PRODUCTS_FIELDS.items())}
+    FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic = '{PRODUCTS_TOPIC}' AND value IS NOT NULL) AS r
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.payload') = 'OBJECT'
+      AND json_type(s, '$.payload.__op') = 'VARCHAR'
+      AND json_extract_string(s, '$.payload.__op') IN ('c', 'u', 'r', 'd')
+      AND json_type(s, '$.payload.id') IN ('UBIGINT', 'BIGINT')
+      AND {" AND ".join(_kind_ok('s', '$.payload.' + f, k) for f, k in PRODUCTS_FIELDS.items())}
+) AS p
+"""
+
+PRODUCTS_CURRENT_STATE_SQL = f"""
+SELECT {", ".join(PRODUCTS_FIELDS)}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(f'''
+    SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, 'r' AS op, 0::BIGINT AS lsn, updated_at AS ts_ms,
+           {", ".join(PRODUCTS_FIELDS)}, 0 AS prio FROM product_export
+    UNION ALL
+    SELECT *, 1 AS prio FROM ({_VALID_PRODUCTS_CHANGES}) AS c''', PRODUCTS_FIELDS, "ts_ms,")}) AS s
+"""
+
+# Orders whose presence or LSN differs between the original merge and the corrected apply.
+_REFERENCE_UPSERTS = f"""
+SELECT * FROM (
+    SELECT e.*, ROW_NUMBER() OVER (PARTITION BY after_id ORDER BY lsn DESC NULLS LAST, off DESC) AS rn
+    FROM ({_ORDERS_PERMISSIVE}) AS e
+    WHERE json_type(s, '$.payload') = 'OBJECT' AND op IN ('c', 'u', 'r') AND has_after
+) AS r WHERE rn = 1
+"""
+
+_REFERENCE_MERGE = f"""
+SELECT id, _cdc_lsn FROM (
+    SELECT id, _cdc_lsn FROM order_state WHERE id NOT IN (SELECT after_id FROM ({_REFERENCE_UPSERTS}) AS u
+                                                         WHERE after_id IS NOT NULL)
+    UNION ALL
+    SELECT after_id AS id, lsn AS _cdc_lsn FROM ({_REFERENCE_UPSERTS}) AS u
+) AS m
+WHERE id IS NULL OR id NOT IN (SELECT before_id FROM ({_ORDERS_PERMISSIVE}) AS e
+                               WHERE json_type(s, '$.payload') = 'OBJECT' AND op = 'd' AND has_before
+                                 AND before_id IS NOT NULL)
+"""
+
+REFERENCE_VS_CORRECTED_SQL = f"""
+SELECT COALESCE(r.id, c.id) AS id, r.id IS NOT NULL AS in_reference, c.id IS NOT NULL AS in_corrected,
+       r._cdc_lsn AS reference_lsn, c._cdc_lsn AS corrected_lsn
+FROM (SELECT * FROM ({_REFERENCE_MERGE}) AS m WHERE id IS NOT NULL) AS r
+FULL OUTER JOIN ({APPLY_CHANGES_SQL}) AS c ON r.id = c.id
+WHERE (r.id IS NULL) <> (c.id IS NULL) OR r._cdc_lsn IS DISTINCT FROM c._cdc_lsn
+"""
+
+# Statements whose every column is deterministic, keyed by the job they check.
+ORACLES: dict[str, str] = {
+    "state_as_of": STATE_AS_OF_SQL,
+    "orders_by_status": ORDERS_BY_STATUS_SQL,
+    "preview_table": PREVIEW_TABLE_SQL,
+    "stale_state_rows": STALE_STATE_ROWS_SQL,
+    "hot_keys": HOT_KEYS_SQL,
+    "late_records": LATE_RECORDS_SQL,
+    "change_counts_by_day": CHANGE_COUNTS_BY_DAY_SQL,
+    "capture_lag": CAPTURE_LAG_SQL,
+    "partition_positions": PARTITION_POSITIONS_SQL,
+    "redeliveries": REDELIVERIES_SQL,
+    "dead_letter_summary": DEAD_LETTER_SUMMARY_SQL,
+    "expire_dead_letters": EXPIRE_DEAD_LETTERS_SQL,
+    "expire_change_records": EXPIRE_CHANGE_RECORDS_SQL,
+    "topic_name": TOPIC_NAME_SQL,
+    "drop_internal_topics": DROP_INTERNAL_TOPICS_SQL,
+    "route_by_table": ROUTE_BY_TABLE_SQL,
+    "decimal_strings": DECIMAL_STRINGS_SQL,
+    "epoch_temporals": EPOCH_TEMPORALS_SQL,
+    "distinct_delete_keys": DISTINCT_DELETE_KEYS_SQL,
+    "hard_delete": HARD_DELETE_SQL,
+    "latest_per_key": LATEST_PER_KEY_SQL,
+    "batch_counts": BATCH_COUNTS_SQL,
+    "undeclared_fields": UNDECLARED_FIELDS_SQL,
+    "products_current_state": PRODUCTS_CURRENT_STATE_SQL,
+    "reference_vs_corrected": REFERENCE_VS_CORRECTED_SQL,
+    "rebuild_state_from_archive": ORDERS_CURRENT_STATE_SQL,
+}
+
+# Statements for jobs that also stamp a write time; compared on the listed columns.
+PARTIAL_ORACLES: dict[str, str] = {
+    "apply_changes": APPLY_CHANGES_SQL,
+    "orders_current_state": ORDERS_CURRENT_STATE_SQL,
+    "customers_current_state": CUSTOMERS_CURRENT_STATE_SQL,
+    "orders_state_resume": ORDERS_CURRENT_STATE_SQL,
+    "orders_state_capped": ORDERS_CURRENT_STATE_SQL,
+}
