@@ -101,7 +101,7 @@ def reduce_latest(candidates: DataFrame, spec: TableSpec) -> DataFrame:
 def live_rows(state: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
     """Public view of a state: rows whose winner is not a delete, public columns only."""
     cols = list(columns) if columns is not None else state_columns(spec)
-    return state.filter(F.col("_cdc_op") != "d").select(*cols)
+    return state.filter(~F.col("_cdc_op").eqNullSafe("d")).select(*cols)
 
 
 def latest_changes(events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
