@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.parse import parse_changes
-from tidemark.operators.records import on_topic
+from tidemark.operators.records import on_topic, spread
 from tidemark.sources import read_records, read_table, table_path
 from tidemark.spec import DEFAULT_SERVER, Registry, TableSpec
 
@@ -45,10 +45,10 @@ class Shop:
         return self.spec(name).topic(self.server)
 
     def records(self, name: str) -> DataFrame:
-        """Records on the table's topic (exact match)."""
-        return on_topic(self.feed, self.topic(name))
+        """Records on the table's topic (exact match), spread over enough tasks to parse."""
+        return spread(on_topic(self.feed, self.topic(name)))
 
     def events(self, name: str, version: int | None = 1) -> DataFrame:
         """Records on the table's topic parsed with the given spec version."""
         spec = self.spec(name, version)
-        return parse_changes(on_topic(self.feed, spec.topic(self.server)), spec)
+        return parse_changes(spread(on_topic(self.feed, spec.topic(self.server))), spec)

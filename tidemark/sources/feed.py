@@ -55,6 +55,7 @@ def stream_kafka(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     fail_on_data_loss: bool = True,
+    min_partitions: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to an exact list of topics (needs the spark-sql-kafka package).
@@ -72,6 +73,10 @@ def stream_kafka(
     )
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions is not None:
+        # Split each topic partition's offset range so parsing is not capped at one
+        # task per topic partition.
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")

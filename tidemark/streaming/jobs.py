@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.parse import archive_rows, classify, legacy_dead_letters, parse_changes, quarantine_rows
-from tidemark.operators.records import drop_tombstones, on_topic
+from tidemark.operators.records import drop_tombstones, on_topic, spread
 from tidemark.spec import TableSpec
 from tidemark.streaming.state_table import StateTable
 
@@ -113,7 +113,7 @@ def start_quarantine(
         try:
             if batch.isEmpty():
                 return
-            rows = quarantine_batch(batch, topics)
+            rows = quarantine_batch(spread(batch), topics)
             rows.write.mode("overwrite").json(f"{path}/batch={batch_id}")
         finally:
             batch.unpersist()
@@ -142,17 +142,20 @@ def start_current_state(
     """
     spec = state.spec
     stream = on_topic(records, spec.topic(server))
+    registered: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        events = classify(parse_changes(batch, spec), spec).persist()
+        events = classify(parse_changes(spread(batch), spec), spec).persist()
         try:
             if quarantine_path is not None:
                 quarantine_rows(events).write.mode("overwrite").json(f"{quarantine_path}/batch={batch_id}")
             touched = state.apply(events.drop("failure_reason"))
-            if register_as is not None:
-                state.register(register_as[1], register_as[0])
+            # The view reads the state folder at query time, so once it exists it always
+            # shows the latest committed buckets; it is (re)created once per run.
+            if register_as is not None and not registered:
+                registered.append(state.register(register_as[1], register_as[0]))
             if on_batch is not None:
                 on_batch(batch_id, touched)
         finally:
