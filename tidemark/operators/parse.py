@@ -6,7 +6,7 @@ record text in the corrupt column when anything was not JSON, not an object, or
 wrong JSON type.  That single parse feeds three views of a record:
 
 * the permissive view (absent or wrongly typed fields are null), used by the
-  operators that keep the original job's behaviour;
+  operators that read records as leniently as Spark's JSON reader does;
 * the strict view (`failure_reason` is null), used for everything that changes state;
 * the quarantine view (`failure_reason` is set), written to the dead-letter log.
 """
@@ -30,8 +30,8 @@ MISSING_IMAGE = "missing_image"
 NULL_KEY = "null_key"
 REASONS = (TOMBSTONE, MALFORMED, UNKNOWN_OP, MISSING_IMAGE, NULL_KEY)
 
-# Reason the original dead-letter writer gives every null-valued record.
-LEGACY_REASON = "null_value_or_parse_error"
+# Reason the null-value dead-letter rule gives every null-valued record.
+NULL_VALUE_REASON = "null_value_or_parse_error"
 
 EVENT_COLUMNS = [
     "topic",
@@ -281,8 +281,8 @@ def quarantine_rows(classified: DataFrame, failed_at: Column | None = None) -> D
     )
 
 
-def legacy_dead_letters(records: DataFrame, failed_at: Column | None = None) -> DataFrame:
-    """The original dead-letter rule: every null-valued record, with a fixed reason."""
+def null_value_dead_letters(records: DataFrame, failed_at: Column | None = None) -> DataFrame:
+    """The null-value dead-letter rule: every null-valued record, with a fixed reason."""
     stamp = failed_at if failed_at is not None else audit_stamp()
     return records.filter(F.col("value").isNull()).select(
         "topic",
@@ -291,5 +291,5 @@ def legacy_dead_letters(records: DataFrame, failed_at: Column | None = None) ->
         F.col("timestamp").alias("kafka_ts"),
         F.lit(None).cast("string").alias("raw_value"),
         stamp.alias("failed_at"),
-        F.lit(LEGACY_REASON).alias("failure_reason"),
+        F.lit(NULL_VALUE_REASON).alias("failure_reason"),
     )

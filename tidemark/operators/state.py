@@ -157,7 +157,7 @@ def apply_to_touched(
 
 
 # ---------------------------------------------------------------------------
-# The original job's batch merge, kept for comparison and migration sizing.
+# The unordered batch merge, kept for comparison and migration sizing.
 # It ranks upserts per key but never compares with stored rows and removes every
 # deleted key after upserting, whatever the order of the two.
 # ---------------------------------------------------------------------------
@@ -221,8 +221,8 @@ def hard_delete(target: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFram
     return target.join(keys, list(spec.keys), "left_anti")
 
 
-def reference_merge(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
-    """The original batch merge: upsert the latest change per key, then delete every deleted key."""
+def unordered_merge(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
+    """Unordered merge: upsert the latest change per key, then delete every deleted key."""
     return hard_delete(merge_upsert(target, events, spec, processed_at), delete_keys(events, spec), spec)
 
 

@@ -385,8 +385,8 @@ FROM ({_latest_state(f'''
     SELECT *, 1 AS prio FROM ({_VALID_PRODUCTS_CHANGES}) AS c''', PRODUCTS_FIELDS, "ts_ms,")}) AS s
 """
 
-# Orders whose presence or LSN differs between the original merge and the corrected apply.
-_REFERENCE_UPSERTS = f"""
+# Orders whose presence or LSN differs between the unordered merge and the log-ordered apply.
+_UNORDERED_UPSERTS = f"""
 SELECT * FROM (
     SELECT e.*, ROW_NUMBER() OVER (PARTITION BY after_id ORDER BY lsn DESC NULLS LAST, off DESC) AS rn
     FROM ({_ORDERS_PERMISSIVE}) AS e
@@ -394,22 +394,22 @@ SELECT * FROM (
 ) AS r WHERE rn = 1
 """
 
-_REFERENCE_MERGE = f"""
+_UNORDERED_MERGE = f"""
 SELECT id, _cdc_lsn FROM (
-    SELECT id, _cdc_lsn FROM order_state WHERE id NOT IN (SELECT after_id FROM ({_REFERENCE_UPSERTS}) AS u
+    SELECT id, _cdc_lsn FROM order_state WHERE id NOT IN (SELECT after_id FROM ({_UNORDERED_UPSERTS}) AS u
                                                          WHERE after_id IS NOT NULL)
     UNION ALL
-    SELECT after_id AS id, lsn AS _cdc_lsn FROM ({_REFERENCE_UPSERTS}) AS u
+    SELECT after_id AS id, lsn AS _cdc_lsn FROM ({_UNORDERED_UPSERTS}) AS u
 ) AS m
 WHERE id IS NULL OR id NOT IN (SELECT before_id FROM ({_ORDERS_PERMISSIVE}) AS e
                                WHERE json_type(s, '$.payload') = 'OBJECT' AND op = 'd' AND has_before
                                  AND before_id IS NOT NULL)
 """
 
-REFERENCE_VS_CORRECTED_SQL = f"""
+UNORDERED_VS_CORRECTED_SQL = f"""
 SELECT COALESCE(r.id, c.id) AS id, r.id IS NOT NULL AS in_reference, c.id IS NOT NULL AS in_corrected,
        r._cdc_lsn AS reference_lsn, c._cdc_lsn AS corrected_lsn
-FROM (SELECT * FROM ({_REFERENCE_MERGE}) AS m WHERE id IS NOT NULL) AS r
+FROM (SELECT * FROM ({_UNORDERED_MERGE}) AS m WHERE id IS NOT NULL) AS r
 FULL OUTER JOIN ({APPLY_CHANGES_SQL}) AS c ON r.id = c.id
 WHERE (r.id IS NULL) <> (c.id IS NULL) OR r._cdc_lsn IS DISTINCT FROM c._cdc_lsn
 """
@@ -440,7 +440,7 @@ ORACLES: dict[str, str] = {
     "batch_counts": BATCH_COUNTS_SQL,
     "undeclared_fields": UNDECLARED_FIELDS_SQL,
     "products_current_state": PRODUCTS_CURRENT_STATE_SQL,
-    "reference_vs_corrected": REFERENCE_VS_CORRECTED_SQL,
+    "reference_vs_corrected": UNORDERED_VS_CORRECTED_SQL,
     "rebuild_state_from_archive": ORDERS_CURRENT_STATE_SQL,
 }
 

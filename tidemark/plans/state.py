@@ -33,11 +33,15 @@ def merge_evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     return st.apply_changes(shop.table("order_state"), shop.events("orders", spec.version), spec)
 
 
-def orders_reference_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The original batch merge on stored state: upsert latest change per id, then delete."""
+def orders_unordered_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The unordered batch merge on stored state: upsert the latest change per id, then delete.
+
+    No log position is compared with stored rows, and every id deleted anywhere in the
+    batch is removed even when a newer change re-inserted it.
+    """
     shop = Shop(spark, root)
     events = shop.events("orders").filter(~F.col("_no_payload"))
-    return st.reference_merge(shop.table("order_state"), events, shop.spec("orders"))
+    return st.unordered_merge(shop.table("order_state"), events, shop.spec("orders"))
 
 
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -53,13 +57,16 @@ def hard_delete(spark: SparkSession, root: str) -> DataFrame:
     return st.hard_delete(shop.table("order_state"), st.delete_keys(shop.events("orders"), spec), spec)
 
 
-def reference_vs_corrected(spark: SparkSession, root: str) -> DataFrame:
-    """Orders whose presence or LSN differs between the original merge and the corrected apply."""
+def unordered_vs_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose presence or LSN differs between the unordered merge and the log-ordered apply.
+
+    Sizes the effect of moving a table from the unordered merge to the log-ordered one.
+    """
     shop = Shop(spark, root)
     spec = shop.spec("orders")
     target = shop.table("order_state")
     events = shop.events("orders")
-    ref = st.reference_merge(target, events.filter(~F.col("_no_payload")), spec).select(
+    ref = st.unordered_merge(target, events.filter(~F.col("_no_payload")), spec).select(
         "id", F.lit(True).alias("in_reference"), F.col("_cdc_lsn").alias("reference_lsn")
     )
     cor = st.apply_changes(target, events, spec).select(

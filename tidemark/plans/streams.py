@@ -203,7 +203,7 @@ def orders_change_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_letter_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The original dead-letter writer over the subscribed topics, run as its own stream."""
+    """The null-value dead-letter rule over the subscribed topics, run as its own stream."""
     shop = Shop(spark, root)
     run = new_run_folder(spark, "dead_letters")
     path = f"{run}/dlq"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.parse import archive_rows, classify, legacy_dead_letters, parse_changes, quarantine_rows
+from tidemark.operators.parse import archive_rows, classify, null_value_dead_letters, parse_changes, quarantine_rows
 from tidemark.operators.records import drop_tombstones, on_topic, spread
 from tidemark.spec import TableSpec
 from tidemark.streaming.state_table import StateTable
@@ -80,8 +80,8 @@ def start_dead_letters(
     checkpoint: str,
     trigger: Trigger = CONTINUOUS,
 ) -> StreamingQuery:
-    """The original dead-letter writer: every null-valued record of the topics, as JSON lines."""
-    rows = legacy_dead_letters(on_topic(records, topics))
+    """The null-value dead-letter rule: every null-valued record of the topics, as JSON lines."""
+    rows = null_value_dead_letters(on_topic(records, topics))
     writer = rows.writeStream.format("json").outputMode("append").option("path", path)
     return _start(writer, checkpoint, trigger, None)
 
