@@ -218,3 +218,35 @@ def test_epoch_millis_round_trip(spark):
     df = spark.createDataFrame([(1772409863102,), (0,), (-1,), (None,)], "ms BIGINT")
     got = df.select("ms", epoch_millis(event_time("ms")).alias("back")).collect()
     assert all(r.ms == r.back for r in got)
+
+
+def test_compaction_and_a_lost_catalog_keep_the_same_rows(spark):
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    table = StateTable(spark, path, ORDERS, buckets=4, compact_every=2)
+    batches = [
+        [envelope("c", 1, 10), envelope("c", 2, 11)],
+        [envelope("u", 1, 30, status="B"), envelope("d", 2, 31)],
+        [envelope("u", 2, 20)],
+        [envelope("c", 3, 40)],
+    ]
+    offset = 0
+    for values in batches:
+        table.apply(parse_changes(records(spark, values, start_offset=offset), ORDERS))
+        offset += len(values)
+    assert table.live_generation() == 2
+    want = {r["id"]: (r["_cdc_lsn"], r["status"]) for r in table.rows().collect()}
+    assert want == {1: (30, "B"), 3: (40, "PAID")}
+    spark.sql(f"DROP TABLE {table.table}")
+    reopened = StateTable(spark, path, ORDERS, buckets=4)
+    assert {r["id"]: (r["_cdc_lsn"], r["status"]) for r in reopened.rows().collect()} == want
+
+
+def test_interrupted_compaction_changes_no_rows(spark):
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    table = StateTable(spark, path, ORDERS, buckets=4, compact_every=0)
+    table.apply(parse_changes(records(spark, [envelope("c", 1, 10), envelope("d", 1, 20)]), ORDERS))
+    table.apply(parse_changes(records(spark, [envelope("u", 1, 15), envelope("c", 2, 5)], start_offset=2), ORDERS))
+    before = sorted((r["id"], r["_cdc_lsn"]) for r in table.rows().collect())
+    # A compaction that wrote the new generation but stopped before raising the bound.
+    table._write(table.stored().withColumn("_gen", F.lit(1)), repartition=False)
+    assert sorted((r["id"], r["_cdc_lsn"]) for r in table.rows().collect()) == before == [(2, 5)]
