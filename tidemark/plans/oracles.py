@@ -414,6 +414,189 @@ FULL OUTER JOIN ({APPLY_CHANGES_SQL}) AS c ON r.id = c.id
 WHERE (r.id IS NULL) <> (c.id IS NULL) OR r._cdc_lsn IS DISTINCT FROM c._cdc_lsn
 """
 
+
+def _reason(doc: str, fields: dict[str, str]) -> str:
+    """First failing test of an enveloped record held as text in `doc` (null when valid)."""
+    op = f"json_extract_string({doc}, '$.payload.op')"
+    img = f"CASE WHEN {op} = 'd' THEN '$.payload.before' ELSE '$.payload.after' END"
+    shape = " OR ".join(
+        f"coalesce(json_type({doc}, '{p}') NOT IN ('OBJECT', 'NULL'), FALSE)"
+        for p in ("$.payload", "$.payload.before", "$.payload.after")
+    )
+    types = " AND ".join(
+        _kind_ok(doc, f"$.payload.{side}.{f}", k) for side in ("before", "after") for f, k in fields.items()
+    )
+    img_type = f"CASE WHEN {op} = 'd' THEN json_type({doc}, '$.payload.before') ELSE json_type({doc}, '$.payload.after') END"
+    id_type = f"CASE WHEN {op} = 'd' THEN json_type({doc}, '$.payload.before.id') ELSE json_type({doc}, '$.payload.after.id') END"
+    return f"""CASE
+        WHEN NOT json_valid({doc}) OR json_type({doc}) <> 'OBJECT' OR {shape} OR NOT ({types}) THEN 'malformed'
+        WHEN coalesce(json_type({doc}, '$.payload'), 'NULL') = 'NULL' OR {op} IS NULL
+             OR {op} NOT IN ('c', 'u', 'r', 'd') THEN 'unknown_op'
+        WHEN coalesce({img_type}, 'NULL') = 'NULL' THEN 'missing_image'
+        WHEN coalesce({id_type}, 'NULL') = 'NULL' THEN 'null_key'
+    END"""
+
+
+def _quarantine(topic: str, fields: dict[str, str]) -> str:
+    return f"""
+    SELECT * FROM (
+        SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, s AS raw_value,
+               try(decode(key)) AS record_key,
+               CASE WHEN value IS NULL THEN 'tombstone' WHEN s IS NULL THEN 'malformed'
+                    ELSE {_reason('s', fields)} END AS failure_reason
+        FROM (SELECT *, try(decode(value)) AS s FROM change_feed WHERE topic = '{topic}') AS r
+    ) AS q WHERE failure_reason IS NOT NULL
+    """
+
+
+# Records of the subscribed tables that cannot be applied, with the first failing test.
+QUARANTINE_STREAM_SQL = f"""
+{_quarantine(ORDERS_TOPIC, ORDERS_FIELDS)}
+UNION ALL
+{_quarantine(CUSTOMERS_TOPIC, CUSTOMERS_FIELDS)}
+"""
+
+# Stored dead letters (latest copy per position) re-tested against the current rules.
+RECHECK_DEAD_LETTERS_SQL = f"""
+SELECT topic, "partition", "offset", failure_reason AS old_reason,
+       CASE WHEN raw_value IS NULL THEN 'tombstone'
+            ELSE COALESCE(CASE regexp_extract(topic, '([^.]+)$', 1)
+                 WHEN 'orders' THEN {_reason('raw_value', ORDERS_FIELDS)}
+                 WHEN 'customers' THEN {_reason('raw_value', CUSTOMERS_FIELDS)}
+                 WHEN 'products' THEN {_reason('raw_value', PRODUCTS_FIELDS)} END, 'valid') END AS verdict
+FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset"
+                                 ORDER BY failed_at DESC, failure_reason DESC) AS rn
+    FROM dlq_history
+) AS d WHERE rn = 1
+"""
+
+# Null-valued records of the subscribed topics, as the null-value dead-letter rule writes them.
+DEAD_LETTER_STREAM_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, NULL::VARCHAR AS raw_value,
+       'null_value_or_parse_error' AS failure_reason
+FROM change_feed
+WHERE value IS NULL AND topic IN (
+    SELECT DISTINCT 'dbserver1.' || schema_name || '.' || table_name FROM capture_tables WHERE subscribed)
+"""
+
+_ORDERS_EVENTS = f"""
+SELECT topic, "partition", "offset", kafka_ts, s AS raw_value, is_tombstone,
+       json_extract_string(js, '$.payload.op') AS cdc_op,
+       {_value('js', '$.payload.ts_ms', 'int')} AS cdc_ts_ms,
+       {_value('js', '$.payload.source.db', 'str')} AS src_db,
+       {_value('js', '$.payload.source.table', 'str')} AS src_table,
+       {_value('js', '$.payload.source.lsn', 'int')} AS src_lsn,
+       {_value('js', '$.payload.source.txId', 'int')} AS src_tx_id,
+       {_value('js', '$.payload.transaction.id', 'str')} AS tx_id
+FROM (
+    SELECT *, CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                        AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+    FROM (SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, value IS NULL AS is_tombstone,
+                 try(decode(value)) AS s
+          FROM change_feed WHERE topic = '{ORDERS_TOPIC}') AS d
+) AS r
+"""
+
+# The orders archive without its write-time column.
+ORDERS_CHANGE_ARCHIVE_SQL = f"""
+SELECT topic, "partition", "offset", kafka_ts, raw_value, is_tombstone, cdc_op, cdc_ts_ms, src_db, src_table,
+       src_lsn, src_tx_id, tx_id, make_timestamp(cdc_ts_ms * 1000) AS event_time,
+       CASE cdc_op WHEN 'c' THEN 'INSERT' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE'
+                   WHEN 'r' THEN 'SNAPSHOT' ELSE 'UNKNOWN' END AS op_label,
+       CAST(year(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS month,
+       CAST(day(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS day
+FROM ({_ORDERS_EVENTS}) AS e WHERE NOT is_tombstone
+"""
+
+# Operation labels of orders and customers records.
+OP_LABEL_SQL = f"""
+SELECT topic, "partition", "offset", cdc_op,
+       CASE cdc_op WHEN 'c' THEN 'INSERT' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE'
+                   WHEN 'r' THEN 'SNAPSHOT' ELSE 'UNKNOWN' END AS op_label
+FROM (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(s) AND json_type(s, '$.payload') = 'OBJECT'
+                THEN json_extract_string(s, '$.payload.op') END AS cdc_op
+    FROM (SELECT *, try(decode(value)) AS s FROM change_feed
+          WHERE topic IN ('{ORDERS_TOPIC}', '{CUSTOMERS_TOPIC}') AND value IS NOT NULL) AS r
+) AS e
+"""
+
+# Each orders record's event time and its UTC date parts.
+DATE_PARTITIONS_SQL = f"""
+SELECT "partition", "offset", cdc_ts_ms,
+       CAST(year(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS month,
+       CAST(day(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS day
+FROM ({_ORDERS_EVENTS}) AS e WHERE NOT is_tombstone
+"""
+
+EVENT_TIME_SQL = f"""
+SELECT "partition", "offset", cdc_ts_ms, make_timestamp(cdc_ts_ms * 1000) AS event_time
+FROM ({_ORDERS_EVENTS}) AS e WHERE NOT is_tombstone
+"""
+
+# Upserts and deletes of orders as the lenient reader sees them.
+SELECT_UPSERTS_SQL = f"""
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset", op AS cdc_op, lsn AS src_lsn, after_id AS id
+FROM (SELECT "partition" AS part, "offset" AS off, * EXCLUDE ("partition", "offset") FROM (
+    SELECT "partition", "offset", s,
+        CASE WHEN json_type(s, '$.payload.op') = 'VARCHAR' THEN json_extract_string(s, '$.payload.op') END AS op,
+        {_value('s', '$.payload.source.lsn', 'int')} AS lsn,
+        json_type(s, '$.payload.after') = 'OBJECT' AS has_after,
+        {_value('s', '$.payload.after.id', 'int')} AS after_id
+    FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS r
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+)) AS e WHERE op IN ('c', 'u', 'r') AND has_after
+"""
+
+SELECT_DELETES_SQL = f"""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset", lsn AS src_lsn, before_id AS id FROM (
+    SELECT "partition", "offset",
+        CASE WHEN json_type(s, '$.payload.op') = 'VARCHAR' THEN json_extract_string(s, '$.payload.op') END AS op,
+        {_value('s', '$.payload.source.lsn', 'int')} AS lsn,
+        json_type(s, '$.payload.before') = 'OBJECT' AS has_before,
+        {_value('s', '$.payload.before.id', 'int')} AS before_id
+    FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS r
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+) AS e WHERE op = 'd' AND has_before
+"""
+
+# Changes whose source schema.table is on the allow-list.
+INCLUDE_TABLES_SQL = f"""
+SELECT topic, "partition", "offset", src_schema, src_table FROM (
+    SELECT topic, "partition", "offset",
+           {_value('s', '$.payload.source.schema', 'str')} AS src_schema,
+           {_value('s', '$.payload.source.table', 'str')} AS src_table
+    FROM (SELECT *, try(decode(value)) AS s FROM change_feed WHERE value IS NOT NULL) AS r
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+) AS e WHERE src_schema || '.' || src_table IN ('public.orders', 'public.customers')
+"""
+
+# Orders records plus a tombstone after each delete, positions once.
+EMIT_TOMBSTONES_SQL = f"""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset", FALSE AS is_tombstone, key_text
+FROM (SELECT DISTINCT "partition", "offset", try(decode(key)) AS key_text FROM change_feed
+      WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL) AS r
+UNION ALL
+SELECT CAST(part AS INTEGER), off, TRUE, key_text FROM (
+    SELECT DISTINCT "partition" AS part, "offset" AS off, try(decode(key)) AS key_text, try(decode(value)) AS s
+    FROM change_feed WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL
+) AS d
+WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.payload.op') = 'VARCHAR'
+  AND json_extract_string(s, '$.payload.op') = 'd' AND json_type(s, '$.payload.before') = 'OBJECT'
+"""
+
+# Products export rows as snapshot events.
+SNAPSHOT_TO_CHANGES_SQL = """
+SELECT id, 'r' AS cdc_op, 0::BIGINT AS src_lsn, 1772406000000::BIGINT AS cdc_ts_ms, 'products' AS src_table
+FROM product_export
+"""
+
 # Statements whose every column is deterministic, keyed by the job they check.
 ORACLES: dict[str, str] = {
     "state_as_of": STATE_AS_OF_SQL,
@@ -442,6 +625,14 @@ ORACLES: dict[str, str] = {
     "products_current_state": PRODUCTS_CURRENT_STATE_SQL,
     "reference_vs_corrected": UNORDERED_VS_CORRECTED_SQL,
     "rebuild_state_from_archive": ORDERS_CURRENT_STATE_SQL,
+    "recheck_dead_letters": RECHECK_DEAD_LETTERS_SQL,
+    "op_label": OP_LABEL_SQL,
+    "date_partitions": DATE_PARTITIONS_SQL,
+    "event_time": EVENT_TIME_SQL,
+    "select_upserts": SELECT_UPSERTS_SQL,
+    "select_deletes": SELECT_DELETES_SQL,
+    "include_tables": INCLUDE_TABLES_SQL,
+    "emit_tombstones": EMIT_TOMBSTONES_SQL,
 }
 
 # Statements for jobs that also stamp a write time; compared on the listed columns.
@@ -451,4 +642,8 @@ PARTIAL_ORACLES: dict[str, str] = {
     "customers_current_state": CUSTOMERS_CURRENT_STATE_SQL,
     "orders_state_resume": ORDERS_CURRENT_STATE_SQL,
     "orders_state_capped": ORDERS_CURRENT_STATE_SQL,
+    "quarantine_stream": QUARANTINE_STREAM_SQL,
+    "dead_letter_stream": DEAD_LETTER_STREAM_SQL,
+    "orders_change_archive": ORDERS_CHANGE_ARCHIVE_SQL,
+    "snapshot_to_changes": SNAPSHOT_TO_CHANGES_SQL,
 }
