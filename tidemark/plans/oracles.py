@@ -597,6 +597,161 @@ SELECT id, 'r' AS cdc_op, 0::BIGINT AS src_lsn, 1772406000000::BIGINT AS cdc_ts_
 FROM product_export
 """
 
+
+def _lenient(topic: str, fields: dict[str, str], image: str) -> str:
+    """Every record of a topic whose text is a JSON object with an object payload, all copies kept.
+
+    Columns: part, off, op, lsn, ts_ms, src_ts_ms, src_table, has_before, has_after, and the
+    row fields of `image` ('before', 'after', or 'by_op' for before on deletes, after otherwise).
+    """
+    if image == "by_op":
+        row = ", ".join(
+            f"CASE WHEN op = 'd' THEN {_value('js', '$.payload.before.' + f, k)} "
+            f"WHEN op IN ('c', 'u', 'r') THEN {_value('js', '$.payload.after.' + f, k)} END AS {f}"
+            for f, k in fields.items()
+        )
+    else:
+        row = ", ".join(f"{_value('js', f'$.payload.{image}.' + f, k)} AS {f}" for f, k in fields.items())
+    return f"""
+    SELECT part, off, op, lsn, ts_ms, src_ts_ms, src_table, has_before, has_after, {row}
+    FROM (
+        SELECT "partition" AS part, "offset" AS off, js,
+            CASE WHEN json_type(js, '$.payload.op') = 'VARCHAR' THEN json_extract_string(js, '$.payload.op') END AS op,
+            {_value('js', '$.payload.source.lsn', 'int')} AS lsn,
+            {_value('js', '$.payload.ts_ms', 'int')} AS ts_ms,
+            {_value('js', '$.payload.source.ts_ms', 'int')} AS src_ts_ms,
+            {_value('js', '$.payload.source.table', 'str')} AS src_table,
+            coalesce(json_type(js, '$.payload.before') = 'OBJECT', FALSE) AS has_before,
+            coalesce(json_type(js, '$.payload.after') = 'OBJECT', FALSE) AS has_after
+        FROM (
+            SELECT "partition", "offset",
+                   CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                             AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+            FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+                  WHERE topic = '{topic}' AND value IS NOT NULL) AS r
+        ) AS o WHERE js IS NOT NULL
+    ) AS e
+    """
+
+
+_ORDERS_UPSERTS = f"""
+SELECT * FROM ({_lenient(ORDERS_TOPIC, ORDERS_FIELDS, 'after')}) AS e WHERE op IN ('c', 'u', 'r') AND has_after
+"""
+
+_LATEST_UPSERTS = f"""
+SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, off DESC) AS rn
+    FROM ({_ORDERS_UPSERTS}) AS u
+) AS r WHERE rn = 1
+"""
+
+_MERGED_UPSERTS = f"""
+SELECT {_ORDER_COLS}, _cdc_event_time, _cdc_op, _cdc_lsn FROM order_state
+WHERE id NOT IN (SELECT id FROM ({_LATEST_UPSERTS}) AS l WHERE id IS NOT NULL)
+UNION ALL
+SELECT {_ORDER_COLS}, make_timestamp(ts_ms * 1000), op, lsn FROM ({_LATEST_UPSERTS}) AS l
+"""
+
+# Stored orders with the latest upsert per id replacing or inserting rows; no LSN check.
+MERGE_UPSERT_SQL = f"SELECT * FROM ({_MERGED_UPSERTS}) AS m"
+
+# The unordered merge: upserts as above, then every id deleted anywhere removed.
+ORDERS_REFERENCE_MERGE_SQL = f"""
+SELECT * FROM ({_MERGED_UPSERTS}) AS m
+WHERE id IS NULL OR id NOT IN (
+    SELECT before_id FROM (
+        SELECT {_value('s', '$.payload.before.id', 'int')} AS before_id FROM (
+            SELECT try(decode(value)) AS s FROM change_feed WHERE topic = '{ORDERS_TOPIC}' AND value IS NOT NULL
+        ) AS r
+        WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.payload') = 'OBJECT'
+          AND json_type(s, '$.payload.op') = 'VARCHAR' AND json_extract_string(s, '$.payload.op') = 'd'
+          AND json_type(s, '$.payload.before') = 'OBJECT'
+    ) AS d WHERE before_id IS NOT NULL)
+"""
+
+# Each orders upsert's after image with its lineage, copies kept.
+ROWS_WITH_LINEAGE_SQL = f"""
+SELECT {_ORDER_COLS}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_ORDERS_UPSERTS}) AS u
+"""
+
+# Orders upserts as flat rows with connector metadata.
+UNWRAP_NEW_STATE_SQL = f"""
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset", {_ORDER_COLS},
+       op AS __op, src_table AS __table, lsn AS __lsn, src_ts_ms AS __source_ts_ms
+FROM ({_ORDERS_UPSERTS}) AS u
+"""
+
+# Orders changes flattened with deletes kept as before images; tombstones pass through.
+REWRITE_DELETES_SQL = f"""
+SELECT CAST(part AS INTEGER) AS "partition", off AS "offset", {_ORDER_COLS}, op AS __op,
+       CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted
+FROM ({_lenient(ORDERS_TOPIC, ORDERS_FIELDS, 'by_op')}) AS e WHERE op IN ('c', 'u', 'r', 'd')
+UNION ALL
+SELECT CAST("partition" AS INTEGER), "offset", {", ".join(f"NULL::{SQL_TYPES[k]}" for k in ORDERS_FIELDS.values())},
+       NULL::VARCHAR, NULL::VARCHAR
+FROM change_feed WHERE topic = '{ORDERS_TOPIC}' AND value IS NULL
+"""
+
+# Customers envelopes lifted into columns.
+FLATTEN_ENVELOPE_SQL = f"""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset",
+       json_extract_string(js, '$.payload.op') AS cdc_op,
+       {_value('js', '$.payload.ts_ms', 'int')} AS cdc_ts_ms,
+       {_value('js', '$.payload.source.ts_ms', 'int')} AS src_ts_ms,
+       {_value('js', '$.payload.source.db', 'str')} AS src_db,
+       {_value('js', '$.payload.source.schema', 'str')} AS src_schema,
+       {_value('js', '$.payload.source.table', 'str')} AS src_table,
+       {_value('js', '$.payload.source.lsn', 'int')} AS src_lsn,
+       {_value('js', '$.payload.source.txId', 'int')} AS src_tx_id,
+       {_value('js', '$.payload.transaction.id', 'str')} AS tx_id,
+       {_value('js', '$.payload.before.id', 'int')} AS before_id,
+       {_value('js', '$.payload.after.id', 'int')} AS after_id
+FROM (
+    SELECT "partition", "offset",
+           CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                     AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+    FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+          WHERE topic = '{CUSTOMERS_TOPIC}' AND value IS NOT NULL) AS r
+) AS e
+"""
+
+_V2_FIELDS = {**ORDERS_FIELDS, "coupon_code": "str"}
+_V2_COLS = ", ".join(_V2_FIELDS)
+_VALID_ORDERS_V2 = _envelope_changes(ORDERS_TOPIC, _V2_FIELDS, strict=True)
+
+# Stored orders state widened with coupon_code, every valid change read with the wide spec applied.
+MERGE_EVOLVE_SCHEMA_SQL = f"""
+SELECT {_V2_COLS},
+       CASE WHEN prio = 0 THEN CAST(stored_time AS TIMESTAMP) ELSE make_timestamp(ts_ms * 1000) END AS _cdc_event_time,
+       op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(f"""
+    SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, _cdc_op AS op, _cdc_lsn AS lsn,
+           NULL::BIGINT AS ts_ms, NULL::BIGINT AS src_ts_ms, {_ORDER_COLS}, NULL::VARCHAR AS coupon_code,
+           0 AS prio, _cdc_event_time AS stored_time
+    FROM order_state
+    UNION ALL
+    SELECT *, 1 AS prio, NULL::TIMESTAMP AS stored_time FROM ({_VALID_ORDERS_V2}) AS c""",
+    _V2_FIELDS, "ts_ms, prio, stored_time,")}) AS s
+"""
+
+_FIRST_BATCH = "(SELECT * FROM change_feed WHERE \"timestamp\" < TIMESTAMPTZ '2026-03-03 00:00:00+00')"
+
+# Orders state created from the first micro-batch (records appended before 2026-03-03 00:00 UTC).
+BOOTSTRAP_STATE_SQL = f"""
+SELECT {_ORDER_COLS}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+FROM ({_latest_state(
+    f"SELECT *, 1 AS prio FROM ({_envelope_changes(ORDERS_TOPIC, ORDERS_FIELDS, True, _FIRST_BATCH)}) AS c",
+    ORDERS_FIELDS, "ts_ms,")}) AS s
+"""
+
+# Row counts of the registered orders and customers states.
+REGISTER_TABLE_SQL = f"""
+SELECT 'shop' AS database, 'orders' AS table_name, COUNT(*) AS row_count FROM ({ORDERS_CURRENT_STATE_SQL}) AS o
+UNION ALL
+SELECT 'shop', 'customers', COUNT(*) FROM ({CUSTOMERS_CURRENT_STATE_SQL}) AS c
+"""
+
 # Statements whose every column is deterministic, keyed by the job they check.
 ORACLES: dict[str, str] = {
     "state_as_of": STATE_AS_OF_SQL,
@@ -633,6 +788,10 @@ ORACLES: dict[str, str] = {
     "select_deletes": SELECT_DELETES_SQL,
     "include_tables": INCLUDE_TABLES_SQL,
     "emit_tombstones": EMIT_TOMBSTONES_SQL,
+    "unwrap_new_state": UNWRAP_NEW_STATE_SQL,
+    "rewrite_deletes": REWRITE_DELETES_SQL,
+    "flatten_envelope": FLATTEN_ENVELOPE_SQL,
+    "register_table": REGISTER_TABLE_SQL,
 }
 
 # Statements for jobs that also stamp a write time; compared on the listed columns.
@@ -646,4 +805,9 @@ PARTIAL_ORACLES: dict[str, str] = {
     "dead_letter_stream": DEAD_LETTER_STREAM_SQL,
     "orders_change_archive": ORDERS_CHANGE_ARCHIVE_SQL,
     "snapshot_to_changes": SNAPSHOT_TO_CHANGES_SQL,
+    "merge_upsert": MERGE_UPSERT_SQL,
+    "orders_reference_merge": ORDERS_REFERENCE_MERGE_SQL,
+    "rows_with_lineage": ROWS_WITH_LINEAGE_SQL,
+    "merge_evolve_schema": MERGE_EVOLVE_SCHEMA_SQL,
+    "bootstrap_state": BOOTSTRAP_STATE_SQL,
 }
