@@ -27,3 +27,20 @@ def test_top_keys_limit_groups_before_the_shuffle(spark):
     df = reports.hot_keys(spark, data_dir("sf0.001"))
     df._jdf.queryExecution().optimizedPlan()
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_state_reads_reduce_per_bucket_without_a_shuffle(spark):
+    import uuid
+
+    from tests.records import ORDERS, envelope, records
+    from tidemark.operators.parse import parse_changes
+    from tidemark.streaming.state_table import StateTable
+    from tidemark.streaming.workspace import checkpoint_root
+
+    table = StateTable(spark, f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}", ORDERS, buckets=4)
+    for i in range(2):
+        values = [envelope("u", k, 10 * i + k) for k in range(1, 6)]
+        table.apply(parse_changes(records(spark, values, start_offset=10 * i), ORDERS))
+    text = plan(table.rows())
+    assert "Exchange" not in text
+    assert "Bucketed: true" in text

@@ -138,24 +138,6 @@ def apply_changes(
     return live_rows(merged, spec)
 
 
-def apply_to_touched(
-    state: DataFrame, winners: DataFrame, spec: TableSpec, broadcast_keys: bool
-) -> DataFrame:
-    """Merge reduced winners into a state, shuffling only the rows whose key changed.
-
-    Stored rows whose key is not among the winners pass through a (broadcast) anti join
-    untouched; only the touched rows are unioned with the winners and reduced again.
-    Callers pass `broadcast_keys=True` only after checking the number of winner keys.
-    """
-    keys = winners.select(*spec.keys)
-    if broadcast_keys:
-        keys = F.broadcast(keys)
-    stored = stored_candidates(state, spec)
-    untouched = stored.join(keys, list(spec.keys), "left_anti")
-    touched = stored.join(keys, list(spec.keys), "left_semi")
-    return untouched.unionByName(reduce_latest(touched.unionByName(winners), spec))
-
-
 # ---------------------------------------------------------------------------
 # The unordered batch merge, kept for comparison and migration sizing.
 # It ranks upserts per key but never compares with stored rows and removes every

@@ -752,6 +752,53 @@ UNION ALL
 SELECT 'shop', 'customers', COUNT(*) FROM ({CUSTOMERS_CURRENT_STATE_SQL}) AS c
 """
 
+
+def _struct(doc: str, prefix: str, fields: dict[str, str]) -> str:
+    members = ", ".join(f"{f} := {_value(doc, prefix + '.' + f, k)}" for f, k in fields.items())
+    return f"CASE WHEN json_type({doc}, '{prefix}') = 'OBJECT' THEN struct_pack({members}) END"
+
+
+# Orders records decoded against the row schema, both images as structs.
+PARSE_CHANGES_SQL = f"""
+SELECT topic, CAST("partition" AS INTEGER) AS "partition", "offset", kafka_ts, s AS raw_value, is_tombstone,
+       json_extract_string(js, '$.payload.op') AS cdc_op,
+       {_value('js', '$.payload.ts_ms', 'int')} AS cdc_ts_ms,
+       {_value('js', '$.payload.source.db', 'str')} AS src_db,
+       {_value('js', '$.payload.source.table', 'str')} AS src_table,
+       {_value('js', '$.payload.source.lsn', 'int')} AS src_lsn,
+       {_value('js', '$.payload.source.txId', 'int')} AS src_tx_id,
+       {_struct('js', '$.payload.before', ORDERS_FIELDS)} AS before,
+       {_struct('js', '$.payload.after', ORDERS_FIELDS)} AS after,
+       {_value('js', '$.payload.transaction.id', 'str')} AS tx_id
+FROM (
+    SELECT *, CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                        AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+    FROM (SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, value IS NULL AS is_tombstone,
+                 try(decode(value)) AS s
+          FROM change_feed WHERE topic = '{ORDERS_TOPIC}') AS d
+) AS r
+"""
+
+# Flat products records as change events with rebuilt images.
+PARSE_FLAT_CHANGES_SQL = f"""
+SELECT CAST("partition" AS INTEGER) AS "partition", "offset", op AS cdc_op,
+       {_value('js', '$.payload.__lsn', 'int')} AS src_lsn,
+       {_value('js', '$.payload.__source_ts_ms', 'int')} AS cdc_ts_ms,
+       {_value('js', '$.payload.__table', 'str')} AS src_table,
+       {_value('js', '$.payload.__deleted', 'str')} = 'true' AS deleted,
+       CASE WHEN op = 'd' THEN {_struct('js', '$.payload', PRODUCTS_FIELDS)} END AS before,
+       CASE WHEN op <> 'd' THEN {_struct('js', '$.payload', PRODUCTS_FIELDS)} END AS after
+FROM (
+    SELECT "partition", "offset", js, json_extract_string(js, '$.payload.__op') AS op FROM (
+        SELECT "partition", "offset",
+               CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                         AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+        FROM (SELECT "partition", "offset", try(decode(value)) AS s FROM change_feed
+              WHERE topic = '{PRODUCTS_TOPIC}' AND value IS NOT NULL) AS r
+    ) AS o WHERE js IS NOT NULL
+) AS e WHERE op IS NOT NULL
+"""
+
 # Statements whose every column is deterministic, keyed by the job they check.
 ORACLES: dict[str, str] = {
     "state_as_of": STATE_AS_OF_SQL,
@@ -792,6 +839,8 @@ ORACLES: dict[str, str] = {
     "rewrite_deletes": REWRITE_DELETES_SQL,
     "flatten_envelope": FLATTEN_ENVELOPE_SQL,
     "register_table": REGISTER_TABLE_SQL,
+    "parse_changes": PARSE_CHANGES_SQL,
+    "parse_flat_changes": PARSE_FLAT_CHANGES_SQL,
 }
 
 # Statements for jobs that also stamp a write time; compared on the listed columns.
