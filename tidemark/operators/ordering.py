@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.streaming.workspace import checkpoint_root
+
 
 def prior_max(
     df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str, chunks: int | None = None
@@ -17,6 +19,7 @@ def prior_max(
     max is computed inside each slice, and the max of all earlier slices of the same key
     (a per-key sequence of at most `chunks` rows) is folded in afterwards.
     """
+    checkpoint_root(df.sparkSession)
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice number is the range partition's index; it is materialized once (reliable
     # checkpoint) so both uses below see the same slicing, even if a task is retried.

@@ -99,7 +99,7 @@ def emit_tombstones(records: DataFrame, spec: TableSpec) -> DataFrame:
     is_delete = (F.col("cdc_op") == "d") & F.col("before").isNotNull()
     flags = F.when(is_delete, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     return events.select(
-        "partition", "offset", F.explode(flags).alias("is_tombstone"), F.col("record_key").alias("key_text")
+        "topic", "partition", "offset", F.explode(flags).alias("is_tombstone"), F.col("record_key").alias("key_text")
     )
 
 

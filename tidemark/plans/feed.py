@@ -211,8 +211,9 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
 def emit_tombstones(spark: SparkSession, root: str) -> DataFrame:
     """Orders records, each delete followed by a null-valued tombstone for the same key."""
     shop = Shop(spark, root)
-    records = rec.dedupe_positions(rec.drop_tombstones(shop.records("orders")))
-    return rw.emit_tombstones(records, shop.spec("orders"))
+    out = rw.emit_tombstones(rec.drop_tombstones(shop.records("orders")), shop.spec("orders"))
+    # Redeliveries are exact copies: remove them after parsing, on small columns only.
+    return rec.dedupe_positions(out, ["topic", "partition", "offset", "is_tombstone"]).drop("topic")
 
 
 def expire_change_records(
