@@ -33,31 +33,6 @@ REASONS = (TOMBSTONE, MALFORMED, UNKNOWN_OP, MISSING_IMAGE, NULL_KEY)
 # Reason the null-value dead-letter rule gives every null-valued record.
 NULL_VALUE_REASON = "null_value_or_parse_error"
 
-EVENT_COLUMNS = [
-    "topic",
-    "partition",
-    "offset",
-    "kafka_ts",
-    "raw_value",
-    "record_key",
-    "is_tombstone",
-    "cdc_op",
-    "cdc_ts_ms",
-    "src_ts_ms",
-    "src_db",
-    "src_schema",
-    "src_table",
-    "src_lsn",
-    "src_tx_id",
-    "tx_id",
-    "deleted",
-    "before",
-    "after",
-    "_malformed",
-    "_not_json",
-    "_no_payload",
-]
-
 
 def _json_options() -> dict[str, str]:
     return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}

@@ -480,7 +480,9 @@ WHERE value IS NULL AND topic IN (
     SELECT DISTINCT 'dbserver1.' || schema_name || '.' || table_name FROM capture_tables WHERE subscribed)
 """
 
-_ORDERS_EVENTS = f"""
+def _topic_events(topic: str) -> str:
+    """Every record of an enveloped topic with its envelope fields (null when not an object)."""
+    return f"""
 SELECT topic, "partition", "offset", kafka_ts, s AS raw_value, is_tombstone,
        json_extract_string(js, '$.payload.op') AS cdc_op,
        {_value('js', '$.payload.ts_ms', 'int')} AS cdc_ts_ms,
@@ -494,10 +496,50 @@ FROM (
                         AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
     FROM (SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, value IS NULL AS is_tombstone,
                  try(decode(value)) AS s
-          FROM change_feed WHERE topic = '{ORDERS_TOPIC}') AS d
+          FROM change_feed WHERE topic = '{topic}') AS d
+) AS r
+"""
+
+
+_ORDERS_EVENTS = _topic_events(ORDERS_TOPIC)
+
+
+def _archive(events: str) -> str:
+    return f"""
+SELECT topic, "partition", "offset", kafka_ts, raw_value, is_tombstone, cdc_op, cdc_ts_ms, src_db, src_table,
+       src_lsn, src_tx_id, tx_id, make_timestamp(cdc_ts_ms * 1000) AS event_time,
+       CASE cdc_op WHEN 'c' THEN 'INSERT' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE'
+                   WHEN 'r' THEN 'SNAPSHOT' ELSE 'UNKNOWN' END AS op_label,
+       CAST(year(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS month,
+       CAST(day(make_timestamp(cdc_ts_ms * 1000)) AS INTEGER) AS day
+FROM ({events}) AS e WHERE NOT is_tombstone
+"""
+
+
+_PRODUCTS_EVENTS = f"""
+SELECT topic, "partition", "offset", kafka_ts, s AS raw_value, is_tombstone,
+       {_value('js', '$.payload.__op', 'str')} AS cdc_op,
+       {_value('js', '$.payload.__source_ts_ms', 'int')} AS cdc_ts_ms,
+       NULL::VARCHAR AS src_db,
+       {_value('js', '$.payload.__table', 'str')} AS src_table,
+       {_value('js', '$.payload.__lsn', 'int')} AS src_lsn,
+       NULL::BIGINT AS src_tx_id, NULL::VARCHAR AS tx_id
+FROM (
+    SELECT *, CASE WHEN coalesce(json_valid(s), FALSE) AND json_type(s) = 'OBJECT'
+                        AND json_type(s, '$.payload') = 'OBJECT' THEN s END AS js
+    FROM (SELECT topic, "partition", "offset", "timestamp" AS kafka_ts, value IS NULL AS is_tombstone,
+                 try(decode(value)) AS s
+          FROM change_feed WHERE topic = '{PRODUCTS_TOPIC}') AS d
 ) AS r
 """
 
+# The flat products archive without its write-time column.
+PRODUCTS_CHANGE_ARCHIVE_SQL = _archive(_PRODUCTS_EVENTS)
+
+# The customers archive without its write-time column.
+CUSTOMERS_CHANGE_ARCHIVE_SQL = _archive(_topic_events(CUSTOMERS_TOPIC))
+
 # The orders archive without its write-time column.
 ORDERS_CHANGE_ARCHIVE_SQL = f"""
 SELECT topic, "partition", "offset", kafka_ts, raw_value, is_tombstone, cdc_op, cdc_ts_ms, src_db, src_table,
@@ -854,6 +896,8 @@ PARTIAL_ORACLES: dict[str, str] = {
     "dead_letter_stream": DEAD_LETTER_STREAM_SQL,
     "orders_change_archive": ORDERS_CHANGE_ARCHIVE_SQL,
     "snapshot_to_changes": SNAPSHOT_TO_CHANGES_SQL,
+    "customers_change_archive": CUSTOMERS_CHANGE_ARCHIVE_SQL,
+    "products_change_archive": PRODUCTS_CHANGE_ARCHIVE_SQL,
     "merge_upsert": MERGE_UPSERT_SQL,
     "orders_reference_merge": ORDERS_REFERENCE_MERGE_SQL,
     "rows_with_lineage": ROWS_WITH_LINEAGE_SQL,

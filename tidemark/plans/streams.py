@@ -19,7 +19,7 @@ from tidemark.operators import state as st
 from tidemark.operators.parse import parse_changes
 from tidemark.operators.records import on_topic
 from tidemark.plans.context import UTC, Shop
-from tidemark.sources import read_records, snapshot_to_changes, stream_records
+from tidemark.sources import snapshot_to_changes, stream_records
 from tidemark.spec import TableSpec
 from tidemark.streaming.jobs import (
     BACKFILL,
@@ -191,17 +191,32 @@ def snapshot_candidates(export: DataFrame, spec: TableSpec, lsn: int) -> DataFra
     return st.change_candidates(events, spec)
 
 
-def orders_change_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Stream every non-tombstone orders record into the date-partitioned archive."""
+def change_archive(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Stream every non-tombstone record of a table into its date-partitioned archive."""
     shop = Shop(spark, root)
-    run = new_run_folder(spark, "orders_archive")
-    path = f"{run}/raw/orders"
+    run = new_run_folder(spark, f"{table}_archive")
+    path = f"{run}/raw/{table}"
     records = stream_records(spark, feed_stream_path(shop))
-    q = start_archive(records, shop.spec("orders"), path, f"{run}/checkpoints/orders_archive", BACKFILL, shop.server)
+    q = start_archive(records, shop.spec(table), path, f"{run}/checkpoints/{table}_archive", BACKFILL, shop.server)
     await_all(spark, [q])
     return read_archive(spark, path).select(*ARCHIVE_COLUMNS)
 
 
+def orders_change_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every non-tombstone orders record into the date-partitioned archive."""
+    return change_archive(spark, root, "orders")
+
+
+def customers_change_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every non-tombstone customers record into the date-partitioned archive."""
+    return change_archive(spark, root, "customers")
+
+
+def products_change_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the flat products topic; its records carry LSN, table and commit time inline."""
+    return change_archive(spark, root, "products")
+
+
 def dead_letter_stream(spark: SparkSession, root: str) -> DataFrame:
     """The null-value dead-letter rule over the subscribed topics, run as its own stream."""
     shop = Shop(spark, root)
@@ -311,14 +326,16 @@ def replicate_tables(spark: SparkSession, root: str, trigger: Trigger = BACKFILL
 
 __all__ = [
     "bootstrap_state",
+    "change_archive",
+    "customers_change_archive",
     "customers_current_state",
     "dead_letter_stream",
     "orders_by_status",
     "orders_change_archive",
     "orders_current_state",
+    "products_change_archive",
     "products_current_state",
     "quarantine_stream",
-    "read_records",
     "rebuild_state_from_archive",
     "register_table",
     "replicate_tables",

@@ -164,14 +164,23 @@ def start_current_state(
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger, None)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has stopped; raise the first failure instead of hiding it."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has stopped; the first failure stops the others and is raised.
+
+    Queries are polled together rather than awaited in order, so a failing sink is noticed
+    while the others are still running.
+    """
+    pending = list(queries)
+    try:
+        while pending:
+            for q in list(pending):
+                if q.awaitTermination(poll_seconds):
+                    pending.remove(q)
+    except Exception:
+        for q in pending:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -182,11 +191,3 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def read_json_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """A JSON-lines log (dead letters or quarantine) with its declared columns."""
     return spark.read.schema(schema).json(path).select(*schema.fieldNames())
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
