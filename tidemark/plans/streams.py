@@ -116,7 +116,9 @@ def run_current_state(
     await_all(spark, [q])
 
 
-def _stream_state(spark: SparkSession, root: str, table: str, name: str, database: str | None = None) -> StateTable:
+def _stream_state(
+    spark: SparkSession, root: str, table: str, name: str, database: str | None = None
+) -> tuple[StateTable, str]:
     shop = Shop(spark, root)
     spec = shop.spec(table)
     run = new_run_folder(spark, f"{table}_state")
@@ -130,34 +132,33 @@ def _stream_state(spark: SparkSession, root: str, table: str, name: str, databas
         quarantine_path=f"{run}/quarantine/{table}",
         server=shop.server,
     )
-    state.register(name, database)
-    return state
+    return state, state.register(name, database)
 
 
 def orders_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into the orders current-state table and return its live rows."""
-    return _stream_state(spark, root, "orders", "orders").rows()
+    return _stream_state(spark, root, "orders", "orders")[0].rows()
 
 
 def customers_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into the customers current-state table and return its live rows."""
-    return _stream_state(spark, root, "customers", "customers").rows()
+    return _stream_state(spark, root, "customers", "customers")[0].rows()
 
 
 def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Ad hoc SQL over the registered orders state: live orders per exact status."""
-    _stream_state(spark, root, "orders", "orders")
-    return spark.sql("SELECT status, COUNT(*) AS orders FROM orders GROUP BY status")
+    _, name = _stream_state(spark, root, "orders", "orders")
+    return spark.sql(f"SELECT status, COUNT(*) AS orders FROM {name} GROUP BY status")
 
 
 def register_table(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
     """Run the orders and customers state jobs, register both, and count rows by name."""
     parts = []
     for table in ("orders", "customers"):
-        state = _stream_state(spark, root, table, table, database)
+        state, qualified = _stream_state(spark, root, table, table, database)
         name = state.path.rsplit("/", 1)[-1]
         parts.append(
-            spark.table(f"`{database}`.`{name}`")
+            spark.table(qualified)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(database).alias("database"), F.lit(name).alias("table_name"), "row_count")
         )
