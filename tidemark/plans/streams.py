@@ -102,18 +102,25 @@ def run_current_state(
     quarantine_path: str | None = None,
     server: str = "dbserver1",
 ) -> None:
-    """Run one current-state query over a feed folder until it stops (or fails)."""
+    """Run a current-state query over a feed folder until it stops (or fails).
+
+    With `quarantine_path`, a quarantine query for the same table runs alongside with
+    its own checkpoint (`<checkpoint>_quarantine`), setting invalid records aside.
+    """
     records = stream_records(spark, input_path, max_files_per_trigger=max_files_per_trigger)
-    q = start_current_state(
-        records,
-        state,
-        checkpoint,
-        trigger,
-        server=server,
-        register_as=register_as,
-        quarantine_path=quarantine_path,
-    )
-    await_all(spark, [q])
+    queries = [start_current_state(records, state, checkpoint, trigger, server=server, register_as=register_as)]
+    if quarantine_path is not None:
+        spec = state.spec
+        queries.append(
+            start_quarantine(
+                stream_records(spark, input_path, max_files_per_trigger=max_files_per_trigger),
+                {spec.topic(server): spec},
+                quarantine_path,
+                f"{checkpoint}_quarantine",
+                trigger,
+            )
+        )
+    await_all(spark, queries)
 
 
 def _stream_state(

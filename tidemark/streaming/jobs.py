@@ -5,9 +5,10 @@ one exactly where it committed.  Sinks are idempotent per micro-batch:
 
 * the archive and the dead-letter log are Spark file sinks, which commit files through
   the query's metadata log (exactly once);
-* the current state is merged by log position (re-applying a batch is a no-op);
-* quarantine rows are written to a folder named by the batch id with overwrite, so a
-  replayed batch replaces its own output instead of appending twice.
+* the current state is appended and merged by log position at read time, so
+  re-applying a batch changes no row;
+* the quarantine log is a Spark file sink as well;
+* nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -86,11 +87,11 @@ def start_dead_letters(
     return _start(writer, checkpoint, trigger, None)
 
 
-def quarantine_batch(batch: DataFrame, topics: Mapping[str, TableSpec]) -> DataFrame:
-    """Records of a batch that fail a test, each parsed with its own table's spec."""
+def quarantined(records: DataFrame, topics: Mapping[str, TableSpec]) -> DataFrame:
+    """Records of the given topics that fail a test, each parsed with its own table's spec."""
     parts = []
     for topic, spec in topics.items():
-        classified = classify(parse_changes(on_topic(batch, topic), spec), spec)
+        classified = classify(parse_changes(on_topic(records, topic), spec), spec)
         parts.append(quarantine_rows(classified))
     out = parts[0]
     for p in parts[1:]:
@@ -105,20 +106,14 @@ def start_quarantine(
     checkpoint: str,
     trigger: Trigger = CONTINUOUS,
 ) -> StreamingQuery:
-    """Divert every record that cannot be applied to the dead-letter log with one reason."""
-    stream = on_topic(records, list(topics))
+    """Divert every record that cannot be applied to the dead-letter log with one reason.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            rows = quarantine_batch(spread(batch), topics)
-            rows.write.mode("overwrite").json(f"{path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger, None)
+    A JSON file sink: files are committed through the query's metadata log, so a replayed
+    micro-batch neither loses nor repeats a dead letter.
+    """
+    rows = quarantined(records, topics)
+    writer = rows.writeStream.format("json").outputMode("append").option("path", path)
+    return _start(writer, checkpoint, trigger, None)
 
 
 def start_current_state(
@@ -128,17 +123,15 @@ def start_current_state(
     trigger: Trigger = CONTINUOUS,
     server: str = "dbserver1",
     register_as: tuple[str | None, str] | None = None,
-    quarantine_path: str | None = None,
     on_batch: Callable[[int, int], None] | None = None,
 ) -> StreamingQuery:
     """Keep a current-state table up to date from a stream of change records.
 
-    Each micro-batch is parsed once with the table's spec and the parsed events are
-    persisted.  Records that cannot be applied are set aside (written to
-    `quarantine_path/batch=<id>` when given) instead of failing the query; the valid ones
-    are reduced to one winner per key and merged into the stored state by log position.
-    Empty batches write nothing.  `register_as=(database, name)` points a catalog view at
-    the state after every batch.
+    Each micro-batch is parsed once with the table's spec.  Records that cannot be
+    applied change nothing and do not fail the query (the quarantine query sets them
+    aside); the valid ones are reduced to one winner per key and appended to the state,
+    where the log position decides.  Empty batches write nothing.  `register_as=(database,
+    name)` points a catalog view at the state once it exists.
     """
     spec = state.spec
     stream = on_topic(records, spec.topic(server))
@@ -147,19 +140,13 @@ def start_current_state(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        events = classify(parse_changes(spread(batch), spec), spec).persist()
-        try:
-            if quarantine_path is not None:
-                quarantine_rows(events).write.mode("overwrite").json(f"{quarantine_path}/batch={batch_id}")
-            touched = state.apply(events.drop("failure_reason"))
-            # The view reads the state folder at query time, so once it exists it always
-            # shows the latest committed buckets; it is (re)created once per run.
-            if register_as is not None and not registered:
-                registered.append(state.register(register_as[1], register_as[0]))
-            if on_batch is not None:
-                on_batch(batch_id, touched)
-        finally:
-            events.unpersist()
+        touched = state.apply(parse_changes(spread(batch), spec))
+        # The view reduces the live generations at query time, so once it exists it always
+        # shows the latest committed batches; it is (re)created once per run.
+        if register_as is not None and not registered:
+            registered.append(state.register(register_as[1], register_as[0]))
+        if on_batch is not None:
+            on_batch(batch_id, touched)
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger, None)
 
