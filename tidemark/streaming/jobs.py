@@ -138,9 +138,10 @@ def start_current_state(
     registered: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # An empty batch (or one with no valid change) reduces to no winners and writes nothing.
         touched = state.apply(parse_changes(spread(batch), spec))
+        if touched == 0:
+            return
         # The view reduces the live generations at query time, so once it exists it always
         # shows the latest committed batches; it is (re)created once per run.
         if register_as is not None and not registered:
