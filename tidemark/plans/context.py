@@ -48,6 +48,10 @@ class Shop:
         """Records on the table's topic (exact match), spread over enough tasks to parse."""
         return spread(on_topic(self.feed, self.topic(name)))
 
+    def records_of(self, names: list[str]) -> DataFrame:
+        """Records on the topics of several tables, spread over enough tasks to parse."""
+        return spread(on_topic(self.feed, [self.topic(n) for n in names]))
+
     def events(self, name: str, version: int | None = 1) -> DataFrame:
         """Records on the table's topic parsed with the given spec version."""
         spec = self.spec(name, version)
