@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import state as st
 from tidemark.operators.parse import parse_changes
-from tidemark.operators.records import on_topic
+from tidemark.operators.records import on_topic, spread
 from tidemark.plans.context import UTC, Shop
 from tidemark.sources import snapshot_to_changes, stream_records
 from tidemark.spec import TableSpec
@@ -260,7 +260,7 @@ def bootstrap_state(spark: SparkSession, root: str, before: dt.datetime = FIRST_
     run = new_run_folder(spark, "orders_bootstrap")
     state = StateTable(spark, f"{run}/current/orders", spec)
     batch = on_topic(shop.feed, spec.topic(shop.server)).filter(F.col("timestamp") < F.lit(before))
-    state.apply(parse_changes(batch, spec))
+    state.apply(parse_changes(spread(batch), spec))
     return state.rows()
 
 
