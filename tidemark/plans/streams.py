@@ -32,6 +32,7 @@ from tidemark.streaming.jobs import (
     start_dead_letters,
     start_quarantine,
 )
+from tidemark.streaming.replication import start_replication
 from tidemark.streaming.state_table import StateTable
 from tidemark.streaming.workspace import new_run_folder
 
@@ -288,36 +289,19 @@ def replicate_tables(spark: SparkSession, root: str, trigger: Trigger = BACKFILL
     shop = Shop(spark, root)
     run = new_run_folder(spark, "replicate")
     src = feed_stream_path(shop)
-    topics = {t: shop.spec(s.name) for t, s in shop.registry.topics(shop.server, subscribed_only=True).items()}
-    queries = [
-        start_quarantine(stream_records(spark, src), topics, f"{run}/dlq", f"{run}/checkpoints/dlq", trigger)
-    ]
-    states = {}
-    for topic, spec in topics.items():
-        queries.append(
-            start_archive(
-                stream_records(spark, src), spec, f"{run}/raw/{spec.name}",
-                f"{run}/checkpoints/{spec.name}_archive", trigger, shop.server,
-            )
-        )
-        state = StateTable(spark, f"{run}/current/{spec.name}", spec)
-        states[spec.name] = state
-        queries.append(
-            start_current_state(
-                stream_records(spark, src), state, f"{run}/checkpoints/{spec.name}_state", trigger,
-                server=shop.server, register_as=(None, spec.name),
-            )
-        )
-    await_all(spark, queries)
+    rep = start_replication(
+        spark, shop.registry, lambda topics: stream_records(spark, src), run, f"{run}/checkpoints", trigger, shop.server
+    )
+    await_all(spark, rep.queries)
     parts = [
-        read_json_log(spark, f"{run}/dlq", QUARANTINE_SCHEMA)
+        read_json_log(spark, rep.dead_letters, QUARANTINE_SCHEMA)
         .groupBy("topic")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.regexp_extract("topic", r"([^.]+)$", 1).alias("table_name"), F.lit("dead_letters").alias("sink"), "rows")
     ]
-    for name, state in states.items():
+    for name, state in rep.states.items():
         parts.append(
-            read_archive(spark, f"{run}/raw/{name}")
+            read_archive(spark, rep.archives[name])
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), F.lit("archive").alias("sink"), "rows")
         )

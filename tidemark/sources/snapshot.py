@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.spec import TableSpec
@@ -26,3 +26,24 @@ def snapshot_to_changes(rows: DataFrame, spec: TableSpec, lsn: int = 0, ts_ms: i
         F.lit(None).cast(row_type).alias("before"),
         after.alias("after"),
     )
+
+
+def read_source_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a source table for a snapshot in `partitions` parallel range queries on `column`.
+
+    The JDBC driver for the database must be on the classpath; this reader is not
+    exercised by the tests here (they seed snapshots from a Parquet export).
+    """
+    return spark.read.jdbc(
+        url, table, column=column, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+        properties=properties or {},
+    )
