@@ -1,11 +1,18 @@
 """Physical plans: parse once, reduce before shuffling, stay in the JVM, prune and push down."""
 
+import contextlib
+import io
+
 from tests.conftest import data_dir
 from tidemark.plans import reports, state
 
 
-def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan(df, mode="formatted"):
+    """The plan text `explain` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def test_flagship_parses_each_record_once_and_reduces_before_the_shuffle(spark):
@@ -25,8 +32,7 @@ def test_feed_scan_prunes_columns_and_pushes_the_topic_filter(spark):
 
 def test_top_keys_limit_groups_before_the_shuffle(spark):
     df = reports.hot_keys(spark, data_dir("sf0.001"))
-    df._jdf.queryExecution().optimizedPlan()
-    assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in plan(df, "extended")
 
 
 def test_state_reads_reduce_per_bucket_without_a_shuffle(spark):
