@@ -124,20 +124,42 @@ def apply_changes(
     """Apply all valid changes to a stored state, the greatest log position winning per key.
 
     Changes are reduced to one winner per key first (partial aggregation absorbs hot
-    keys), then ranked against the stored rows in one more keyed reduction.  With
-    `keep_markers` the result keeps delete markers and hidden ordering columns, which is
-    what a stored state needs so that later, older changes cannot revive a row.
+    keys).  The stored state already holds one row per key, so it is not aggregated
+    again: it is joined with the winners on the key (full outer) and each key keeps the
+    greater of its two candidates by `(lsn, prio, offset)`.  The state side goes straight
+    to the shuffle without a sort-based partial aggregate, and a state bucketed by the
+    key is joined without moving it.  With `keep_markers` the result keeps delete markers
+    and hidden ordering columns, which is what a stored state needs so that later, older
+    changes cannot revive a row.
     """
     winners = latest_changes(events, spec, processed_at)
     if state is None:
         merged = winners
     else:
-        merged = reduce_latest(stored_candidates(state, spec).unionByName(winners), spec)
+        merged = merge_winners(stored_candidates(state, spec), winners, spec)
     if keep_markers:
         return merged
     return live_rows(merged, spec)
 
 
+def merge_winners(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key, the greater of a stored row and a change winner (both unique per key)."""
+    rest = [c for c in stored.columns if c not in spec.keys and c not in ORDER]
+    fields = ORDER + rest
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        present = F.lit(True).alias(f"_{tag}")
+        return df.select(*spec.keys, present, F.struct(*[F.col(c) for c in fields]).alias(tag))
+
+    joined = side(stored, "s").join(side(winners.select(*stored.columns), "w"), list(spec.keys), "full_outer")
+    s_cand = F.when(F.col("_s"), F.col("s"))
+    w_cand = F.when(F.col("_w"), F.col("w"))
+    best = F.greatest(s_cand, w_cand).alias(_WIN)
+    return joined.select(*spec.keys, best).select(
+        *spec.keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in fields]
+    ).select(*stored.columns)
+
+
 # ---------------------------------------------------------------------------
 # The unordered batch merge, kept for comparison and migration sizing.
 # It ranks upserts per key but never compares with stored rows and removes every
