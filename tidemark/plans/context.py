@@ -52,7 +52,7 @@ class Shop:
         """Records on the topics of several tables, spread over enough tasks to parse."""
         return spread(on_topic(self.feed, [self.topic(n) for n in names]))
 
-    def events(self, name: str, version: int | None = 1) -> DataFrame:
-        """Records on the table's topic parsed with the given spec version."""
-        spec = self.spec(name, version)
+    def events(self, name: str, version: int | None = 1, spec: TableSpec | None = None) -> DataFrame:
+        """Records on the table's topic parsed with the given spec version (or a given spec)."""
+        spec = spec or self.spec(name, version)
         return parse_changes(spread(on_topic(self.feed, spec.topic(self.server))), spec)

@@ -99,7 +99,8 @@ def stale_state_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stored orders that no valid change ever mentions, which no change will ever remove."""
     shop = Shop(spark, root)
     spec = shop.spec("orders")
-    mentioned = valid_changes(shop.events("orders"), spec, strict=False).select("id").distinct()
+    keys = spec.keys_only()
+    mentioned = valid_changes(shop.events("orders", spec=keys), keys, strict=False).select("id").distinct()
     return (
         shop.table("order_state")
         .join(mentioned, "id", "left_anti")

@@ -7,7 +7,7 @@ time; its size is bounded by the number of captured tables, never by the data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -127,6 +127,15 @@ class TableSpec:
             return flat_schema(self.row_schema)
         return envelope_schema(self.row_schema)
 
+    def keys_only(self) -> "TableSpec":
+        """The same table with only its key columns declared.
+
+        Enough to tell whether a record is a change of some key (JSON object, object
+        payload, known op, image with an integer key) while parsing as little as possible.
+        """
+        keys = T.StructType([f for f in self.row_schema.fields if f.name in self.keys])
+        return replace(self, row_schema=keys)
+
     @staticmethod
     def from_ddl(name: str, ddl: str, **kwargs) -> "TableSpec":
         return TableSpec(name=name, row_schema=nullable(T.StructType.fromDDL(ddl)), **kwargs)
