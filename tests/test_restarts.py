@@ -60,3 +60,25 @@ def test_every_subscribed_record_is_either_applicable_or_quarantined(spark):
         quarantined = classified.filter(F.col("failure_reason").isNotNull()).count()
         assert valid + quarantined == total
         assert quarantined > 0 and valid > 0
+
+
+def test_capped_micro_batches_never_exceed_the_cap(spark):
+    shop = Shop(spark, data_dir("odd"))
+    run = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    inbox = f"{run}/inbox"
+    shop.feed.coalesce(1).write.option("maxRecordsPerFile", 500).parquet(inbox)
+    sizes = []
+
+    def count(batch, batch_id):
+        sizes.append(batch.count())
+
+    q = (
+        stream_records(spark, inbox, max_files_per_trigger=1)
+        .writeStream.foreachBatch(count)
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_all(spark, [q])
+    assert sizes and max(sizes) <= 500
+    assert sum(sizes) == shop.feed.count()
