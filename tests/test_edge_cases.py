@@ -250,3 +250,16 @@ def test_interrupted_compaction_changes_no_rows(spark):
     # A compaction that wrote the new generation but stopped before raising the bound.
     table._write(table.stored().withColumn("_gen", F.lit(1)), repartition=False)
     assert sorted((r["id"], r["_cdc_lsn"]) for r in table.rows().collect()) == before == [(2, 5)]
+
+
+def test_state_table_widens_when_the_spec_gains_a_column(spark):
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    narrow = StateTable(spark, path, ORDERS, buckets=4)
+    narrow.apply(parse_changes(records(spark, [envelope("c", 1, 10), envelope("c", 2, 11)]), ORDERS))
+    wide_spec = TableSpec.from_ddl("orders", ORDERS_DDL + ", coupon_code STRING")
+    wide = StateTable(spark, path, wide_spec, buckets=4)
+    value = envelope("u", 2, 20, image=row(2, coupon_code="SAVE5"))
+    wide.apply(parse_changes(records(spark, [value], start_offset=2), wide_spec))
+    got = {r["id"]: r for r in wide.rows().collect()}
+    assert got[1]["coupon_code"] is None and got[2]["coupon_code"] == "SAVE5"
+    assert wide.rows().columns[: len(wide_spec.row_fields)] == wide_spec.row_fields

@@ -177,15 +177,20 @@ class Registry:
     def latest(self, name: str) -> TableSpec:
         return [s for s in self._specs if s.name == name][-1]
 
-    def tables(self, subscribed_only: bool = False) -> list[TableSpec]:
-        """One spec per table (its lowest version), optionally only subscribed tables."""
+    def tables(self, subscribed_only: bool = False, latest: bool = False) -> list[TableSpec]:
+        """One spec per table (its lowest version, or its latest), optionally only subscribed tables."""
         seen: dict[str, TableSpec] = {}
         for s in self._specs:
             if subscribed_only and not s.subscribed:
                 continue
-            seen.setdefault(s.name, s)
+            if latest:
+                seen[s.name] = s
+            else:
+                seen.setdefault(s.name, s)
         return list(seen.values())
 
-    def topics(self, server: str = DEFAULT_SERVER, subscribed_only: bool = True) -> dict[str, TableSpec]:
+    def topics(
+        self, server: str = DEFAULT_SERVER, subscribed_only: bool = True, latest: bool = False
+    ) -> dict[str, TableSpec]:
         """Topic name → spec for each table, derived from the registry rather than configured by hand."""
-        return {s.topic(server): s for s in self.tables(subscribed_only)}
+        return {s.topic(server): s for s in self.tables(subscribed_only, latest)}

@@ -42,14 +42,16 @@ def start_replication(
     server: str = DEFAULT_SERVER,
     database: str | None = None,
     buckets: int = 16,
+    latest_specs: bool = True,
 ) -> Replication:
     """Start quarantine, archive and state queries for every subscribed table; return the handles.
 
     Outputs: `<target>/dlq`, `<target>/raw/<table>`, `<target>/current/<table>`; each query
     checkpoints under `<checkpoints>/<sink>`.  Callers wait with `await_all`, which fails
-    as soon as any query fails.
+    as soon as any query fails.  Each table is read with its latest spec version unless
+    `latest_specs` is false; a state table created with an older spec is widened.
     """
-    topics = registry.topics(server, subscribed_only=True)
+    topics = registry.topics(server, subscribed_only=True, latest=latest_specs)
     out = Replication(dead_letters=f"{target}/dlq")
     out.queries.append(
         start_quarantine(source(list(topics)), topics, out.dead_letters, f"{checkpoints}/dlq", trigger)
