@@ -263,3 +263,21 @@ def test_state_table_widens_when_the_spec_gains_a_column(spark):
     got = {r["id"]: r for r in wide.rows().collect()}
     assert got[1]["coupon_code"] is None and got[2]["coupon_code"] == "SAVE5"
     assert wide.rows().columns[: len(wide_spec.row_fields)] == wide_spec.row_fields
+
+
+def test_compaction_can_expire_old_delete_markers(spark):
+    import datetime as dt
+
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    table = StateTable(spark, path, ORDERS, buckets=4, compact_every=0)
+    old_ms = 1704067200000  # 2024-01-01, far past any horizon
+    table.apply(parse_changes(records(spark, [envelope("c", 1, 10, ts_ms=old_ms), envelope("d", 1, 20, ts_ms=old_ms),
+                                              envelope("c", 2, 11)]), ORDERS))
+    before = sorted(r["id"] for r in table.rows().collect())
+    table.compact(marker_horizon=dt.timedelta(days=7))
+    assert sorted(r["id"] for r in table.rows().collect()) == before == [2]
+    stored = table.stored()
+    assert stored.filter("_cdc_op = 'd'").count() == 0
+    reopened = StateTable(spark, path, ORDERS, buckets=4)
+    assert reopened.live_generation() == 1
+    assert sorted(r["id"] for r in reopened.rows().collect()) == [2]
