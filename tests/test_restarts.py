@@ -82,3 +82,16 @@ def test_capped_micro_batches_never_exceed_the_cap(spark):
     await_all(spark, [q])
     assert sizes and max(sizes) <= 500
     assert sum(sizes) == shop.feed.count()
+
+
+def test_an_archive_with_no_records_reads_as_empty(spark):
+    from tidemark.streaming.jobs import read_archive, start_archive
+    from tidemark.spec import TableSpec
+
+    shop = Shop(spark, data_dir("sf0.001"))
+    quiet = TableSpec("nothing_here", shop.spec("orders").row_schema)
+    run = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    q = start_archive(stream_records(spark, shop.path("change_feed") + "*"), quiet, f"{run}/raw", f"{run}/ck", BACKFILL)
+    await_all(spark, [q])
+    out = read_archive(spark, f"{run}/raw")
+    assert out.count() == 0 and out.columns[-3:] == ["year", "month", "day"]

@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.parse import archive_rows, classify, null_value_dead_letters, parse_changes, quarantine_rows
@@ -171,9 +171,35 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds:
         raise
 
 
+# Columns of an archive as the archive writer commits them (date parts are folder names).
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("kafka_ts", T.TimestampType()),
+        T.StructField("raw_value", T.StringType()),
+        T.StructField("is_tombstone", T.BooleanType()),
+        T.StructField("cdc_op", T.StringType()),
+        T.StructField("cdc_ts_ms", T.LongType()),
+        T.StructField("src_db", T.StringType()),
+        T.StructField("src_table", T.StringType()),
+        T.StructField("src_lsn", T.LongType()),
+        T.StructField("src_tx_id", T.LongType()),
+        T.StructField("tx_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("op_label", T.StringType()),
+        T.StructField("processed_at", T.TimestampType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+    ]
+)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived rows as committed by the file sink."""
-    return spark.read.parquet(path)
+    """Archived rows as committed by the file sink (empty, not an error, when none were)."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
 def read_json_log(spark: SparkSession, path: str, schema) -> DataFrame:
