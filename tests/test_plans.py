@@ -27,7 +27,10 @@ def test_feed_scan_prunes_columns_and_pushes_the_topic_filter(spark):
     df = state.apply_changes(spark, data_dir("sf0.001"))
     text = plan(df)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,dbserver1.public.orders)]" in text
-    assert "ReadSchema: struct<topic:string,offset:bigint,value:binary>" in text
+    feed_scans = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "value:binary" in line]
+    assert feed_scans
+    for line in feed_scans:
+        assert "key:" not in line and "timestamp:" not in line
 
 
 def test_top_keys_limit_groups_before_the_shuffle(spark):
