@@ -281,3 +281,27 @@ def test_compaction_can_expire_old_delete_markers(spark):
     reopened = StateTable(spark, path, ORDERS, buckets=4)
     assert reopened.live_generation() == 1
     assert sorted(r["id"] for r in reopened.rows().collect()) == [2]
+
+
+def test_encoding_a_change_log_decodes_back_to_it(spark):
+    from tidemark.operators.rewrite import encode_changes
+
+    # A made-up change log with nulls, padding and non-ASCII text.
+    log = spark.createDataFrame(
+        [
+            (1, 7, 3, 2, "19.90", " Paid", 1704067200300, 1704153600300, "u", 10, 1704153600300),
+            (2, None, None, None, None, "ÉTÉ ✓", None, None, "c", None, None),
+            (13, 1, 1, 1, "0.01", "", 1, 2, "r", 0, 5),
+        ],
+        "id BIGINT, customer_id BIGINT, product_id BIGINT, quantity INT, total_price STRING, status STRING, "
+        "created_at BIGINT, updated_at BIGINT, op STRING, lsn BIGINT, ts_ms BIGINT",
+    )
+    encoded = encode_changes(log, ORDERS)
+    assert sorted(r.partition for r in encoded.collect()) == [1, 1, 2]
+    recs = encoded.selectExpr(
+        "topic", "partition", "id AS offset", "CAST(NULL AS TIMESTAMP) AS timestamp", "key_json AS key", "value"
+    )
+    back = parse_changes(recs, ORDERS).selectExpr("after.*", "cdc_op AS op", "src_lsn AS lsn", "cdc_ts_ms AS ts_ms")
+    assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
+    keys = {r.id: bytes(r.key_json).decode() for r in encoded.collect()}
+    assert keys[13] == '{"id":13}'
