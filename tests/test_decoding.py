@@ -55,3 +55,12 @@ def test_audit_stamp_is_one_value_per_run_or_the_given_clock(spark):
     clock = dt.datetime(2026, 3, 5, 12, 0, tzinfo=dt.timezone.utc)
     fixed = {r.processed_at for r in feed.audit_stamp_orders(spark, folder, clock).collect()}
     assert fixed == {dt.datetime(2026, 3, 5, 12, 0)}
+
+
+def test_snapshot_events_expand_back_to_the_export(spark):
+    folder = data_dir("odd")
+    events = feed.snapshot_to_changes(spark, folder)
+    export = spark.read.parquet(os.path.join(folder, "product_export.parquet"))
+    expanded = events.select("after.*")
+    assert expanded.exceptAll(export).count() == 0 and export.exceptAll(expanded).count() == 0
+    assert events.filter("cdc_op <> 'r' OR src_lsn <> 0 OR before IS NOT NULL").count() == 0
