@@ -7,7 +7,6 @@ few documents skip the rest of a file.
 
 from __future__ import annotations
 
-import os
 import zlib
 
 import numpy as np
@@ -27,34 +26,39 @@ _WRITER = {
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(64 << 20),
 }
-#: Distinct words whose ids a task remembers; beyond that it starts anew.
+#: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
 _REMEMBERED = 1_000_000
 
 
-class _Encoder:
-    """Encodes texts word by word, each distinct word once.
+class WordIds(dict):
+    """The ids of words as bytes, encoded when they are first asked for.
 
-    Splitting at ASCII white space changes no ids: the tokenizer must itself treat white
-    space as a boundary and drop it, as the word-level vocabularies do.
+    Splitting a text at ASCII white space changes no ids: the tokenizer must itself treat
+    white space as a boundary and drop it, as the word-level vocabularies do.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.end = np.array([end_id], "<u4").tobytes()
-
-    def __call__(self, texts: list[str | None]) -> pa.Array:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        encoded = []
-        for text in texts:
-            words = [w.decode() for w in text.encode().split()] if text else []
-            new = list({w for w in words if w not in self.known})
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-            encoded.append(b"".join([*map(self.known.__getitem__, words), self.end]))
-        offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    def __init__(self, definition: str):
+        super().__init__()
+        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self[word] = encoded = np.array(ids, "<u4").tobytes()
+        return encoded
+
+
+#: Kept from task to task in each Python worker, as rare words take most of the time.
+_known: list[WordIds] = []
+
+
+def encode_texts(texts: list[str | None], definition: str, end_id: int) -> pa.Array:
+    """The ids of each text and `end_id`."""
+    if not _known or _known[0].definition != definition or len(_known[0]) > _REMEMBERED:
+        _known[:] = [WordIds(definition)]
+    ids_of, end = _known[0].__getitem__, np.array([end_id], "<u4").tobytes()
+    encoded = [b"".join([*map(ids_of, (text or "").encode().split()), end]) for text in texts]
+    offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -65,14 +69,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    encoders: list[_Encoder] = []
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoders.append(_Encoder(definition.value, end_id))
-        return encoders[0](texts.to_pylist())
+        # Imported by name, so that all tasks of a worker share what it remembers.
+        from tidemark.llm import tokens
+
+        return tokens.encode_texts(texts.to_pylist(), definition.value, end_id)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.select("doc_id", encode("text").alias("ids")).write.options(**_WRITER).orc(path)
