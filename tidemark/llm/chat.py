@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 ASSISTANT = "assistant"
 #: What follows `<` or `[` in a control string of this or another common chat format.
-_CONTROL = r"(?=\||/?s>|/?<?/?SYS>>|/?INST\])"
+_CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 
 
 def escape(text: Column) -> Column:
