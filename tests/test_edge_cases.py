@@ -77,7 +77,7 @@ def test_update_to_null_overwrites(spark):
 
 def test_empty_batch_writes_nothing(spark):
     path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
-    table = StateTable(spark, path, ORDERS)
+    table = StateTable(spark, path, ORDERS, 4)
     assert table.apply(parse_changes(records(spark, []), ORDERS)) == 0
     assert not table.exists()
     assert table.rows().count() == 0
@@ -305,3 +305,49 @@ def test_encoding_a_change_log_decodes_back_to_it(spark):
     assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
     keys = {r.id: bytes(r.key_json).decode() for r in encoded.collect()}
     assert keys[13] == '{"id":13}'
+
+
+def test_interrupted_compaction_revives_nothing_after_markers_expire(spark):
+    import datetime as dt
+
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    table = StateTable(spark, path, ORDERS, buckets=4, compact_every=0)
+    old_ms = 1704067200000  # far past the horizon
+    table.apply(parse_changes(records(spark, [envelope("c", 1, 10, ts_ms=old_ms), envelope("c", 2, 11)]), ORDERS))
+    # A compaction that stopped before raising the bound, then a delete of a row it had written.
+    table._write(table.stored().withColumn("_gen", F.lit(1)), repartition=False)
+    table.apply(parse_changes(records(spark, [envelope("d", 1, 20, ts_ms=old_ms)], start_offset=2), ORDERS))
+    table.compact(marker_horizon=dt.timedelta(days=7))
+    assert [r["id"] for r in table.rows().collect()] == [2]
+
+
+def test_compaction_counts_appends_across_restarts(spark):
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    generations = []
+    for i in range(5):
+        table = StateTable(spark, path, ORDERS, buckets=4, compact_every=2)
+        table.apply(parse_changes(records(spark, [envelope("c", i, 10 + i)], start_offset=i), ORDERS))
+        generations.append(table.live_generation())
+    assert generations == [0, 1, 1, 2, 2]
+    assert table.rows().count() == 5
+
+
+def test_text_fields_hold_only_json_strings_and_records_end_after_the_object(spark):
+    # Records damaged on purpose: a number, an object and a boolean as text, then text after the record.
+    text = envelope("c", 1, 10)
+    wrong = [envelope("c", 2, 11, status=5), envelope("c", 3, 12, status={"a": 1}), envelope("c", 4, 13, status=True)]
+    values = [text + " \n", *wrong, text + " {}", text + "x", text + text]
+    events = classify(parse_changes(records(spark, values), ORDERS), ORDERS).orderBy("offset").collect()
+    assert [e.failure_reason for e in events] == [None] + ["malformed"] * 6
+    assert [e.after and (e.after.id, e.after.status) for e in events] == [(1, "PAID"), (2, None), (3, None), (4, None), None, None, None]
+
+
+def test_rows_may_hold_maps(spark):
+    spec = TableSpec.from_ddl("orders", ORDERS_DDL + ", tags MAP<STRING, STRING>")
+    path = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    table = StateTable(spark, path, spec, buckets=2)
+    values = [envelope("c", 1, 10, image=row(1, tags={"a": "b"})), envelope("u", 1, 20, image=row(1, tags={"a": "c"}))]
+    events = parse_changes(records(spark, values), spec)
+    table.apply(events)
+    assert [r.tags for r in table.rows().collect()] == [{"a": "c"}]
+    assert [r.tags for r in st.apply_changes(table.rows(), events, spec).collect()] == [{"a": "c"}]

@@ -77,17 +77,47 @@ def _parse_barrier(df: DataFrame, parsed: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
 
 
+def _scalar(value: Column, kind: str, path: str = "$") -> Column:
+    """The string or bigint at `path` of a JSON value; null where it has another type."""
+    at = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(at) == kind.upper(), F.try_variant_get(value, path, kind))
+
+
+def _row(img: Column, spec: TableSpec) -> Column:
+    """A parsed row image with its declared types."""
+    text = spec.text_fields
+    fields = [(_scalar(img[f], "string") if f in text else img[f]).alias(f) for f in spec.row_fields]
+    return F.when(img.isNotNull(), F.struct(*fields))
+
+
+def _parsed(records: DataFrame, spec: TableSpec) -> DataFrame:
+    wrapped = F.concat(F.lit('{"r":'), "raw_value", F.lit("}"))
+    return _parse_barrier(_decoded(records), F.from_json(wrapped, spec.wire_schema, _json_options()))
+
+
+def _tests(images: list[Column], spec: TableSpec) -> list[Column]:
+    """Whether the record is broken or has a row field of the wrong type, isn't an object, or lacks a payload."""
+    not_json = ~F.col("_utf8") | F.col("_parsed.r").isNull()
+    wrong = not_json | F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull()
+    for img in images:
+        for f in spec.text_fields:
+            wrong = wrong | ~F.coalesce(F.schema_of_variant(img[f]).isin("STRING", "VOID"), F.lit(True))
+    return [
+        (~F.col("is_tombstone") & wrong).alias("_malformed"),
+        not_json.alias("_not_json"),
+        F.col("_parsed.r.payload").isNull().alias("_no_payload"),
+    ]
+
+
 def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Decode enveloped change records against a table spec into one event per record.
 
     Absent fields and fields of the wrong JSON type are null while the rest of the record
-    still parses; a tombstone or a value that is not a JSON object gives null fields.
+    still parses; a tombstone or a value that is not one JSON object gives null fields.
     """
-    d = _decoded(records)
-    parsed = F.from_json("raw_value", spec.wire_schema, _json_options())
-    p = _parse_barrier(d, parsed)
-    pl = F.col("_parsed.payload")
-    return p.select(
+    pl = F.col("_parsed.r.payload")
+    source = pl["source"]
+    return _parsed(records, spec).select(
         "topic",
         "partition",
         "offset",
@@ -95,21 +125,19 @@ def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
         "raw_value",
         "record_key",
         "is_tombstone",
-        pl["op"].alias("cdc_op"),
-        pl["ts_ms"].alias("cdc_ts_ms"),
-        pl["source"]["ts_ms"].alias("src_ts_ms"),
-        pl["source"]["db"].alias("src_db"),
-        pl["source"]["schema"].alias("src_schema"),
-        pl["source"]["table"].alias("src_table"),
-        pl["source"]["lsn"].alias("src_lsn"),
-        pl["source"]["txId"].alias("src_tx_id"),
-        pl["transaction"]["id"].alias("tx_id"),
+        _scalar(pl["op"], "string").alias("cdc_op"),
+        _scalar(pl["ts_ms"], "bigint").alias("cdc_ts_ms"),
+        _scalar(source, "bigint", "$.ts_ms").alias("src_ts_ms"),
+        _scalar(source, "string", "$.db").alias("src_db"),
+        _scalar(source, "string", "$.schema").alias("src_schema"),
+        _scalar(source, "string", "$.table").alias("src_table"),
+        _scalar(source, "bigint", "$.lsn").alias("src_lsn"),
+        _scalar(source, "bigint", "$.txId").alias("src_tx_id"),
+        _scalar(pl["transaction"], "string", "$.id").alias("tx_id"),
         F.lit(None).cast("boolean").alias("deleted"),
-        pl["before"].alias("before"),
-        pl["after"].alias("after"),
-        _malformed_flag().alias("_malformed"),
-        (~F.col("_utf8") | F.col("_parsed").isNull()).alias("_not_json"),
-        pl.isNull().alias("_no_payload"),
+        _row(pl["before"], spec).alias("before"),
+        _row(pl["after"], spec).alias("after"),
+        *_tests([pl["before"], pl["after"]], spec),
     )
 
 
@@ -118,13 +146,11 @@ def parse_flat(records: DataFrame, spec: TableSpec) -> DataFrame:
 
     The images are rebuilt: a delete's row goes to `before`, any other change's to `after`.
     """
-    d = _decoded(records)
-    parsed = F.from_json("raw_value", spec.wire_schema, _json_options())
-    p = _parse_barrier(d, parsed)
-    pl = F.col("_parsed.payload")
-    row = F.struct(*[pl[f].alias(f) for f in spec.row_fields])
-    op = pl["__op"]
-    return p.select(
+    pl = F.col("_parsed.r.payload")
+    row = _row(pl, spec)
+    op = _scalar(pl["__op"], "string")
+    committed = _scalar(pl["__source_ts_ms"], "bigint")
+    return _parsed(records, spec).select(
         "topic",
         "partition",
         "offset",
@@ -133,20 +159,18 @@ def parse_flat(records: DataFrame, spec: TableSpec) -> DataFrame:
         "record_key",
         "is_tombstone",
         op.alias("cdc_op"),
-        pl["__source_ts_ms"].alias("cdc_ts_ms"),
-        pl["__source_ts_ms"].alias("src_ts_ms"),
+        committed.alias("cdc_ts_ms"),
+        committed.alias("src_ts_ms"),
         F.lit(None).cast("string").alias("src_db"),
         F.lit(None).cast("string").alias("src_schema"),
-        pl["__table"].alias("src_table"),
-        pl["__lsn"].alias("src_lsn"),
+        _scalar(pl["__table"], "string").alias("src_table"),
+        _scalar(pl["__lsn"], "bigint").alias("src_lsn"),
         F.lit(None).cast("bigint").alias("src_tx_id"),
         F.lit(None).cast("string").alias("tx_id"),
-        (pl["__deleted"] == "true").alias("deleted"),
-        F.when(pl.isNotNull() & (op == "d"), row).alias("before"),
-        F.when(pl.isNotNull() & ~F.coalesce(op == "d", F.lit(False)), row).alias("after"),
-        _malformed_flag().alias("_malformed"),
-        (~F.col("_utf8") | F.col("_parsed").isNull()).alias("_not_json"),
-        pl.isNull().alias("_no_payload"),
+        (_scalar(pl["__deleted"], "string") == "true").alias("deleted"),
+        F.when(op == "d", row).alias("before"),
+        F.when(~F.coalesce(op == "d", F.lit(False)), row).alias("after"),
+        *_tests([pl], spec),
     )
 
 
@@ -157,12 +181,6 @@ def parse_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_envelopes(records, spec)
 
 
-def _malformed_flag() -> Column:
-    return ~F.col("is_tombstone") & (
-        ~F.col("_utf8") | F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull()
-    )
-
-
 def image() -> Column:
     """The row image that carries the key: `before` for deletes, `after` otherwise."""
     return F.when(F.col("cdc_op") == "d", F.col("before")).otherwise(F.col("after"))

@@ -93,20 +93,3 @@ def expire_before(rows: DataFrame, time_col: str, as_of: dt.datetime, days: int)
     cutoff = as_of - dt.timedelta(days=days)
     return rows.filter(F.col(time_col) >= F.lit(cutoff).cast("timestamp"))
 
-
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread records over at least `min_partitions` tasks before expensive parsing.
-
-    A source with fewer splits than the cluster has cores (one large file, or a broker
-    topic with few partitions) would otherwise parse every record in a handful of tasks.
-    Only then are the records redistributed, hashed on their broker position so copies
-    of a redelivered record land together (a later de-duplication by position needs no
-    second shuffle); an input that is already split finely enough is left as it is, so
-    large inputs never pay for an extra shuffle.
-    """
-    target = min_partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
-        return records
-    if all(c in records.columns for c in POSITION):
-        return records.repartition(target, *POSITION)
-    return records.repartition(target)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import audit_stamp, event_time
-from tidemark.operators.parse import deletes, image, upserts, valid_changes
+from tidemark.operators.parse import UPSERT_OPS, deletes, image, upserts, valid_changes
 from tidemark.spec import TableSpec
 
 # Public lineage columns of a current-state row, in order.
@@ -90,9 +90,10 @@ def reduce_latest(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key: the candidate with the greatest (lsn, prio, offset)."""
     rest = [c for c in candidates.columns if c not in spec.keys and c not in ORDER]
     win = F.struct(*[F.col(c) for c in ORDER + rest])
+    # Only the ordering fields are compared: a row may hold a map, which has no order.
     return (
         candidates.groupBy(*spec.keys)
-        .agg(F.max(win).alias(_WIN))
+        .agg(F.max_by(win, F.struct(*ORDER)).alias(_WIN))
         .select(*spec.keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in ORDER + rest])
         .select(*candidates.columns)
     )
@@ -154,7 +155,9 @@ def merge_winners(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> Dat
     joined = side(stored, "s").join(side(winners.select(*stored.columns), "w"), list(spec.keys), "full_outer")
     s_cand = F.when(F.col("_s"), F.col("s"))
     w_cand = F.when(F.col("_w"), F.col("w"))
-    best = F.greatest(s_cand, w_cand).alias(_WIN)
+    order = [F.struct(*[side[c] for c in ORDER]) for side in (s_cand, w_cand)]
+    stored_wins = F.col("_w").isNull() | (F.col("_s").isNotNull() & (order[0] > order[1]))
+    best = F.when(stored_wins, s_cand).otherwise(w_cand).alias(_WIN)
     return joined.select(*spec.keys, best).select(
         *spec.keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in fields]
     ).select(*stored.columns)
@@ -184,7 +187,9 @@ def latest_upserts(events: DataFrame, spec: TableSpec) -> DataFrame:
             F.col("after").alias("after"),
         ).alias("_u"),
     )
-    return rows.groupBy(*spec.keys).agg(F.max("_u").alias("_u"))
+    return rows.groupBy(*spec.keys).agg(
+        F.max_by("_u", F.struct("_u.lsn", "_u.offset", "_u.partition")).alias("_u")
+    )
 
 
 def rows_with_lineage(events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
@@ -204,20 +209,47 @@ def delete_keys(events: DataFrame, spec: TableSpec) -> DataFrame:
     return deletes(events).select(*[F.col("before")[k].alias(k) for k in spec.keys]).distinct()
 
 
-def merge_upsert(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
-    """Replace whole rows on a key match with the latest upsert, insert the rest; no LSN check."""
+def _merge(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None, delete: bool) -> DataFrame:
+    """The unordered merge from one pass over the events: one row per key, then one join."""
     stamp = processed_at if processed_at is not None else audit_stamp()
-    latest = latest_upserts(events, spec)
-    source = latest.select(
-        *spec.keys,
-        *[F.col("_u.after")[f].alias(f) for f in _value_fields(spec)],
-        event_time(F.col("_u.ts_ms")).alias("_cdc_event_time"),
-        F.col("_u.op").alias("_cdc_op"),
-        F.col("_u.lsn").alias("_cdc_lsn"),
+    upserted = F.col("cdc_op").isin(*UPSERT_OPS) & F.col("after").isNotNull()
+    deleted = F.lit(delete) & (F.col("cdc_op") == "d") & F.col("before").isNotNull()
+    new = F.struct(
+        *[F.col("after")[f].alias(f) for f in _value_fields(spec)],
+        event_time("cdc_ts_ms").alias("_cdc_event_time"),
+        F.col("cdc_op").alias("_cdc_op"),
+        F.col("src_lsn").alias("_cdc_lsn"),
         stamp.alias("_cdc_processed_at"),
-    ).select(*state_columns(spec))
-    kept = target.join(source.select(*spec.keys), list(spec.keys), "left_anti")
-    return kept.select(*state_columns(spec)).unionByName(source)
+    )
+    changed = (
+        events.filter(upserted | deleted)
+        .select(
+            *[F.when(upserted, F.col("after")[k]).otherwise(F.col("before")[k]).alias(k) for k in spec.keys],
+            F.when(upserted, F.struct("src_lsn", "offset", "partition")).alias("_order"),
+            F.when(upserted, new).alias("_new"),
+            deleted.alias("_deleted"),
+        )
+        .groupBy(*spec.keys)
+        .agg(F.max_by("_new", "_order").alias("_new"), F.bool_or("_deleted").alias("_deleted"))
+    )
+    fields = [c for c in state_columns(spec) if c not in spec.keys]
+    stored = target.select(*spec.keys, F.struct(*fields).alias("_old"))
+    row = F.coalesce("_new", "_old")
+    # A null key matches no stored row and removes none.
+    gone = F.coalesce(F.col("_deleted"), F.lit(False))
+    for k in spec.keys:
+        gone = gone & F.col(k).isNotNull()
+    return (
+        stored.join(changed, list(spec.keys), "full_outer")
+        .filter(~gone & row.isNotNull())
+        .select(*spec.keys, row.alias("_row"))
+        .select(*[c if c in spec.keys else f"_row.{c}" for c in state_columns(spec)])
+    )
+
+
+def merge_upsert(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
+    """Replace whole rows on a key match with the latest upsert, insert the rest; no LSN check."""
+    return _merge(target, events, spec, processed_at, delete=False)
 
 
 def hard_delete(target: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
@@ -227,7 +259,7 @@ def hard_delete(target: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFram
 
 def unordered_merge(target: DataFrame, events: DataFrame, spec: TableSpec, processed_at: Column | None = None) -> DataFrame:
     """Unordered merge: upsert the latest change per key, then delete every deleted key."""
-    return hard_delete(merge_upsert(target, events, spec, processed_at), delete_keys(events, spec), spec)
+    return _merge(target, events, spec, processed_at, delete=True)
 
 
 def batch_counts(events: DataFrame, spec: TableSpec) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.parse import parse_changes
-from tidemark.operators.records import on_topic, spread
+from tidemark.operators.records import on_topic
 from tidemark.sources import read_records, read_table, table_path
 from tidemark.spec import DEFAULT_SERVER, Registry, TableSpec
 
@@ -38,6 +38,11 @@ class Shop:
     def registry(self) -> Registry:
         return Registry.from_table(self.table("capture_tables"))
 
+    @property
+    def state_buckets(self) -> int:
+        """Buckets of a new state table: as many as the session deals shuffled data into."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def spec(self, name: str, version: int | None = 1) -> TableSpec:
         return self.registry.spec(name, version)
 
@@ -45,14 +50,14 @@ class Shop:
         return self.spec(name).topic(self.server)
 
     def records(self, name: str) -> DataFrame:
-        """Records on the table's topic (exact match), spread over enough tasks to parse."""
-        return spread(on_topic(self.feed, self.topic(name)))
+        """Records on the table's topic (exact match)."""
+        return on_topic(self.feed, self.topic(name))
 
     def records_of(self, names: list[str]) -> DataFrame:
-        """Records on the topics of several tables, spread over enough tasks to parse."""
-        return spread(on_topic(self.feed, [self.topic(n) for n in names]))
+        """Records on the topics of several tables."""
+        return on_topic(self.feed, [self.topic(n) for n in names])
 
     def events(self, name: str, version: int | None = 1, spec: TableSpec | None = None) -> DataFrame:
         """Records on the table's topic parsed with the given spec version (or a given spec)."""
         spec = spec or self.spec(name, version)
-        return parse_changes(spread(on_topic(self.feed, spec.topic(self.server))), spec)
+        return parse_changes(on_topic(self.feed, spec.topic(self.server)), spec)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import state as st
 from tidemark.operators.parse import parse_changes
-from tidemark.operators.records import on_topic, spread
+from tidemark.operators.records import on_topic
 from tidemark.plans.context import UTC, Shop
 from tidemark.sources import snapshot_to_changes, stream_records
 from tidemark.spec import TableSpec
@@ -130,7 +130,7 @@ def _stream_state(
     shop = Shop(spark, root)
     spec = shop.spec(table)
     run = new_run_folder(spark, f"{table}_state")
-    state = StateTable(spark, f"{run}/current/{table}", spec)
+    state = StateTable(spark, f"{run}/current/{table}", spec, shop.state_buckets)
     run_current_state(
         spark,
         feed_stream_path(shop),
@@ -178,7 +178,7 @@ def products_current_state(spark: SparkSession, root: str, snapshot_lsn: int = 0
     shop = Shop(spark, root)
     spec = shop.spec("products")
     run = new_run_folder(spark, "products_state")
-    state = StateTable(spark, f"{run}/current/products", spec)
+    state = StateTable(spark, f"{run}/current/products", spec, shop.state_buckets)
     state.seed(snapshot_candidates(shop.table("product_export"), spec, snapshot_lsn))
     run_current_state(
         spark,
@@ -239,15 +239,19 @@ def dead_letter_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Divert every record of the subscribed tables that cannot be applied, with one reason."""
+    """Divert every record of the subscribed tables that cannot be applied, with one reason.
+
+    All other records go on to each table's archive and current state.
+    """
     shop = Shop(spark, root)
     run = new_run_folder(spark, "quarantine")
-    path = f"{run}/dlq"
-    topics = {t: shop.spec(s.name) for t, s in shop.registry.topics(shop.server, subscribed_only=True).items()}
-    records = stream_records(spark, feed_stream_path(shop))
-    q = start_quarantine(records, topics, path, f"{run}/checkpoints/quarantine", BACKFILL)
-    await_all(spark, [q])
-    return read_json_log(spark, path, QUARANTINE_SCHEMA)
+    src = feed_stream_path(shop)
+    rep = start_replication(
+        spark, shop.registry, lambda topics: stream_records(spark, src), run, f"{run}/checkpoints",
+        shop.state_buckets, BACKFILL, shop.server, latest_specs=False,
+    )
+    await_all(spark, rep.queries)
+    return read_json_log(spark, rep.dead_letters, QUARANTINE_SCHEMA)
 
 
 def bootstrap_state(spark: SparkSession, root: str, before: dt.datetime = FIRST_BATCH_BEFORE) -> DataFrame:
@@ -259,9 +263,9 @@ def bootstrap_state(spark: SparkSession, root: str, before: dt.datetime = FIRST_
     shop = Shop(spark, root)
     spec = shop.spec("orders")
     run = new_run_folder(spark, "orders_bootstrap")
-    state = StateTable(spark, f"{run}/current/orders", spec)
+    state = StateTable(spark, f"{run}/current/orders", spec, shop.state_buckets)
     batch = on_topic(shop.feed, spec.topic(shop.server)).filter(F.col("timestamp") < F.lit(before))
-    state.apply(parse_changes(spread(batch), spec))
+    state.apply(parse_changes(batch, spec))
     return state.rows()
 
 
@@ -290,7 +294,7 @@ def replicate_tables(spark: SparkSession, root: str, trigger: Trigger = BACKFILL
     run = new_run_folder(spark, "replicate")
     src = feed_stream_path(shop)
     rep = start_replication(
-        spark, shop.registry, lambda topics: stream_records(spark, src), run, f"{run}/checkpoints", trigger, shop.server
+        spark, shop.registry, lambda topics: stream_records(spark, src), run, f"{run}/checkpoints", shop.state_buckets, trigger, shop.server
     )
     await_all(spark, rep.queries)
     parts = [

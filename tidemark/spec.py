@@ -18,30 +18,6 @@ DEFAULT_SERVER = "dbserver1"
 # declared field could not be converted (bad JSON, non-object, wrong JSON type).
 CORRUPT_COLUMN = "_corrupt"
 
-# Position of a change as the connector reports it in the `source` block.
-SOURCE_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("connector", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("snapshot", T.StringType()),
-        T.StructField("db", T.StringType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("txId", T.LongType()),
-        T.StructField("lsn", T.LongType()),
-    ]
-)
-
-TRANSACTION_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("total_order", T.LongType()),
-        T.StructField("data_collection_order", T.LongType()),
-    ]
-)
-
 # Broker record as a consumer receives it (the Kafka source schema).
 TRANSPORT_SCHEMA = T.StructType(
     [
@@ -54,16 +30,9 @@ TRANSPORT_SCHEMA = T.StructType(
     ]
 )
 
-# Metadata fields a flat (unwrapped) record carries next to the row fields.
-FLAT_METADATA = T.StructType(
-    [
-        T.StructField("__op", T.StringType()),
-        T.StructField("__table", T.StringType()),
-        T.StructField("__lsn", T.LongType()),
-        T.StructField("__source_ts_ms", T.LongType()),
-        T.StructField("__deleted", T.StringType()),
-    ]
-)
+# What a record carries next to its row images, or next to its row fields when it is flat.
+ENVELOPE_METADATA = ("source", "op", "ts_ms", "transaction")
+FLAT_METADATA = ("__op", "__table", "__lsn", "__source_ts_ms", "__deleted")
 
 ENVELOPE = "envelope"
 FLAT = "flat"
@@ -74,32 +43,14 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-def envelope_schema(row_schema: T.StructType, with_corrupt: bool = True) -> T.StructType:
-    """Schema of an enveloped change record `{payload: {before, after, source, op, ts_ms, transaction}}`."""
-    row = nullable(row_schema)
-    payload = T.StructType(
+def wire_row(row_schema: T.StructType) -> T.StructType:
+    """A row as it is parsed: text fields keep their JSON type, which a STRING field would hide."""
+    return T.StructType(
         [
-            T.StructField("before", row),
-            T.StructField("after", row),
-            T.StructField("source", SOURCE_SCHEMA),
-            T.StructField("op", T.StringType()),
-            T.StructField("ts_ms", T.LongType()),
-            T.StructField("transaction", TRANSACTION_SCHEMA),
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in row_schema.fields
         ]
     )
-    fields = [T.StructField("payload", payload)]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-    return T.StructType(fields)
-
-
-def flat_schema(row_schema: T.StructType, with_corrupt: bool = True) -> T.StructType:
-    """Schema of a flat record: row fields and `__` metadata side by side under `payload`."""
-    payload = T.StructType(list(nullable(row_schema).fields) + list(FLAT_METADATA.fields))
-    fields = [T.StructField("payload", payload)]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
@@ -121,11 +72,24 @@ class TableSpec:
     def row_fields(self) -> list[str]:
         return [f.name for f in self.row_schema.fields]
 
+    @property
+    def text_fields(self) -> list[str]:
+        return [f.name for f in self.row_schema.fields if isinstance(f.dataType, T.StringType)]
+
     @property
     def wire_schema(self) -> T.StructType:
+        """Schema of `{"r": record}`; the wrapper makes text after a record a syntax error.
+
+        Metadata fields may have any JSON type, so that only row fields can be of a wrong one.
+        """
+        row = wire_row(self.row_schema)
         if self.wire_format == FLAT:
-            return flat_schema(self.row_schema)
-        return envelope_schema(self.row_schema)
+            images, metadata = row.fields, FLAT_METADATA
+        else:
+            images, metadata = [T.StructField("before", row), T.StructField("after", row)], ENVELOPE_METADATA
+        payload = T.StructType([*images, *[T.StructField(m, T.VariantType()) for m in metadata]])
+        record = T.StructType([T.StructField("payload", payload)])
+        return T.StructType([T.StructField("r", record), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
     def keys_only(self) -> "TableSpec":
         """The same table with only its key columns declared.

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.parse import archive_rows, classify, null_value_dead_letters, parse_changes, quarantine_rows
-from tidemark.operators.records import drop_tombstones, on_topic, spread
+from tidemark.operators.records import drop_tombstones, on_topic
 from tidemark.spec import TableSpec
 from tidemark.streaming.state_table import StateTable
 
@@ -139,7 +139,7 @@ def start_current_state(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # An empty batch (or one with no valid change) reduces to no winners and writes nothing.
-        touched = state.apply(parse_changes(spread(batch), spec))
+        touched = state.apply(parse_changes(batch, spec))
         if touched == 0:
             return
         # The view reduces the live generations at query time, so once it exists it always

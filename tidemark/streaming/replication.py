@@ -2,8 +2,7 @@
 
 One quarantine query for all subscribed topics, plus an archive query and a
 current-state query per table.  Each query asks the source only for the topics it
-needs, so with a broker source every record is read three times (quarantine, archive,
-state) however many tables are captured, instead of once per query.
+needs.  The quarantine query reads its source once for each table, the others once.
 """
 
 from __future__ import annotations
@@ -38,17 +37,18 @@ def start_replication(
     source: SourceFactory,
     target: str,
     checkpoints: str,
+    buckets: int,
     trigger: Trigger = CONTINUOUS,
     server: str = DEFAULT_SERVER,
     database: str | None = None,
-    buckets: int = 16,
     latest_specs: bool = True,
 ) -> Replication:
     """Start quarantine, archive and state queries for every subscribed table; return the handles.
 
     Outputs: `<target>/dlq`, `<target>/raw/<table>`, `<target>/current/<table>`; each query
     checkpoints under `<checkpoints>/<sink>`.  Callers wait with `await_all`, which fails
-    as soon as any query fails.  Each table is read with its latest spec version unless
+    as soon as any query fails.  `buckets` splits each state; choose it so that one holds
+    about 1 GB.  Each table is read with its latest spec version unless
     `latest_specs` is false; a state table created with an older spec is widened.
     """
     topics = registry.topics(server, subscribed_only=True, latest=latest_specs)
