@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 MAX_POSITIVES, MAX_UNLABELLED = 3_000, 9_000
 FEATURE_BITS = 18
 STEPS, LEARNING_RATE, PENALTY = 300, 0.1, 1e-5
-#: A feature is used if so many positives have it, and their share is so many times that of other texts.
+#: A feature is used if so many positives have it, and their share is so many times that of clean texts.
 LEAST_POSITIVES, LEAST_LIFT = 3, 10
 _PREFIXES = (4, 5, 6, 7)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -66,7 +66,8 @@ def fit(features: list[np.ndarray], n_words: np.ndarray, positive: np.ndarray, p
     flat = np.concatenate(features).astype(np.int64)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     in_pos, in_unl = (np.bincount(flat, side[row], 1 << FEATURE_BITS) for side in (positive, ~positive))
-    useful = np.flatnonzero((in_pos >= LEAST_POSITIVES) & (in_pos / n_pos > LEAST_LIFT * in_unl / n_unl))
+    in_clean = in_unl / n_unl - prior * in_pos / n_pos  # the share of all texts that are clean and have it
+    useful = np.flatnonzero((in_pos >= LEAST_POSITIVES) & (in_pos / n_pos > LEAST_LIFT * in_clean))
     used = np.isin(flat, useful)
     column, row = np.searchsorted(useful, flat[used]), row[used]
     value = _scale(n_words)[row]
@@ -115,7 +116,8 @@ def train_toxicity(
     toxic = labels.filter("toxic = 1").select("doc_id").distinct()
     ids = docs.select("doc_id").filter("doc_id is not null")
     positives = ids.join(toxic, "doc_id", "left_semi").orderBy(chance, "doc_id").limit(max_positives)
-    others = ids.join(toxic, "doc_id", "left_anti").orderBy(chance, "doc_id").limit(max_unlabelled)
+    # Drawn from all documents, as the prior is the share of toxic ones among them.
+    others = ids.orderBy(chance, "doc_id").limit(max_unlabelled)
     sample = positives.withColumn("positive", F.lit(True)).union(others.withColumn("positive", F.lit(False)))
     if prior is None:
         prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
