@@ -28,22 +28,39 @@ _WRITER = {
 }
 #: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
 _REMEMBERED = 1_000_000
+_MARKS = b".,!?;:*$%&#"
 
 
 class WordIds(dict):
     """The ids of words as bytes, encoded when they are first asked for.
 
     Splitting a text at ASCII white space changes no ids: the tokenizer must itself treat
-    white space as a boundary and drop it, as the word-level vocabularies do.
+    white space as a boundary and drop it, as the word-level vocabularies do. Most new
+    words are known ones with a capital or a mark at the end. If the tokenizer ignores
+    case and parts letters from marks, such a word gets the ids of its two parts.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
+        self.parts = all(
+            self._encode(b"Word" + mark) == self._encode(b"word") + self._encode(mark)
+            for mark in (bytes([m]) for m in _MARKS)
+        )
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = encoded = np.array(ids, "<u4").tobytes()
+        return np.array(ids, "<u4").tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.lower().rstrip(_MARKS) if self.parts else word
+        # A stem that ends in another mark would be parted inside a run of marks.
+        if stem != word and stem[-1:].isalnum():
+            marks = word[len(stem) :]
+            encoded = self[stem] + (self[marks] if marks else b"")
+        else:
+            encoded = self._encode(word)
+        self[word] = encoded
         return encoded
 
 
