@@ -7,6 +7,7 @@ few documents skip the rest of a file.
 
 from __future__ import annotations
 
+import struct
 import zlib
 
 import numpy as np
@@ -31,31 +32,41 @@ _REMEMBERED = 1_000_000
 _MARKS = b".,!?;:*$%&#"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """The ids of words as bytes, encoded when they are first asked for.
 
     Splitting a text at ASCII white space changes no ids: the tokenizer must itself treat
     white space as a boundary and drop it, as the word-level vocabularies do. Most new
     words are known ones with a capital or a mark at the end. If the tokenizer ignores
-    case and parts letters from marks, such a word gets the ids of its two parts.
+    case and parts letters from marks, such a word gets the ids of its two parts, and one
+    of only the letters a-z skips the steps before the vocabulary.
     """
 
     def __init__(self, definition: str):
         super().__init__()
-        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
-        self.parts = all(
+        self.definition, self.tokenizer, self.parts = definition, Tokenizer.from_str(definition), False
+        self.vocabulary = self.tokenizer.model
+        self.parts = self._encode(b"word") == self._look_up(b"word") and all(
             self._encode(b"Word" + mark) == self._encode(b"word") + self._encode(mark)
             for mark in (bytes([m]) for m in _MARKS)
         )
 
+    def _look_up(self, word: bytes) -> bytes:
+        return _packed([piece.id for piece in self.vocabulary.tokenize(word.decode())])
+
     def _encode(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if self.parts and word.isalpha() and word.islower():
+            return self._look_up(word)
+        return _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.lower().rstrip(_MARKS) if self.parts else word
         # A stem that ends in another mark would be parted inside a run of marks.
-        if stem != word and stem[-1:].isalnum():
+        if stem != word and stem.decode()[-1:].isalnum():
             marks = word[len(stem) :]
             encoded = self[stem] + (self[marks] if marks else b"")
         else:
@@ -72,7 +83,7 @@ def encode_texts(texts: list[str | None], definition: str, end_id: int) -> pa.Ar
     """The ids of each text and `end_id`."""
     if not _known or _known[0].definition != definition or len(_known[0]) > _REMEMBERED:
         _known[:] = [WordIds(definition)]
-    ids_of, end = _known[0].__getitem__, np.array([end_id], "<u4").tobytes()
+    ids_of, end = _known[0].__getitem__, _packed([end_id])
     encoded = [b"".join([*map(ids_of, (text or "").encode().split()), end]) for text in texts]
     offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
