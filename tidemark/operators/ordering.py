@@ -8,6 +8,38 @@ from pyspark.sql import functions as F
 from tidemark.streaming.workspace import checkpoint_root
 
 
+def _slices(df: DataFrame, keys: list[str], order: list[str], chunks: int | None) -> DataFrame:
+    """`df` in contiguous slices by key and order, numbered in `_slice`, so that a hot key has several.
+
+    The slice number is the range partition's index; it is materialized once (reliable
+    checkpoint) so that all uses see the same slicing, even if a task is retried.
+    """
+    checkpoint_root(df.sparkSession)
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def following(
+    df: DataFrame, keys: list[str], order: list[str], value_col: str, out_col: str, chunks: int | None = None
+) -> DataFrame:
+    """Add, per row, a struct that holds `value_col` of the same key's next row; null for its last row.
+
+    The next row is looked up inside each slice of a key; a slice's last row takes the
+    first row of the key's next slice.
+    """
+    sliced = _slices(df, keys, order, chunks)
+    value = F.struct(value_col)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    firsts = sliced.groupBy(*keys, "_slice").agg(F.min_by(value, F.struct(*order)).alias("_first"))
+    next_first = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_next_first")
+    return (
+        sliced.withColumn("_next", F.lead(value).over(in_slice))
+        .join(firsts.select(*keys, "_slice", next_first), [*keys, "_slice"])
+        .withColumn(out_col, F.coalesce("_next", "_next_first"))
+        .drop("_next", "_next_first", "_slice")
+    )
+
+
 def prior_max(
     df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str, chunks: int | None = None
 ) -> DataFrame:
@@ -19,15 +51,7 @@ def prior_max(
     max is computed inside each slice, and the max of all earlier slices of the same key
     (a per-key sequence of at most `chunks` rows) is folded in afterwards.
     """
-    checkpoint_root(df.sparkSession)
-    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The slice number is the range partition's index; it is materialized once (reliable
-    # checkpoint) so both uses below see the same slicing, even if a task is retried.
-    sliced = (
-        df.repartitionByRange(n, *keys, order_col)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sliced = _slices(df, keys, [order_col], chunks)
     slice_key = keys + ["_slice"]
     in_slice = Window.partitionBy(*slice_key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max(value_col).over(in_slice))

@@ -14,6 +14,7 @@ split of the changes into batches, any order, and any replay give the same winne
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -281,3 +282,45 @@ def batch_counts(events: DataFrame, spec: TableSpec) -> DataFrame:
         F.count(F.when(F.col("kind") == "upsert", F.lit(1))).alias("upserts"),
         F.count(F.when(F.col("kind") == "delete", F.lit(1))).alias("delete_keys"),
     )
+
+
+def state_diff(first: DataFrame, second: DataFrame, spec: TableSpec, ignore: Sequence[str] = ("_cdc_processed_at",)) -> DataFrame:
+    """Rows that differ between two stored states of a table: key, difference, changed_columns.
+
+    `difference` is `missing` for a key only in `first`, `extra` for one only in `second`,
+    else `changed`. `changed_columns` names the differing columns in table order. Null
+    equals null, and text is compared exactly. Keys are unique in each state and not null.
+    """
+    compared = [c for c in first.columns if c not in (*spec.keys, *ignore)]
+    sides = [df.select(*spec.keys, F.struct(*compared).alias(name)) for df, name in ((first, "_a"), (second, "_b"))]
+    a, b = F.col("_a"), F.col("_b")
+    differing = F.array_compact(F.array(*[F.when(~a[c].eqNullSafe(b[c]), F.lit(c)) for c in compared]))
+    changed = a.isNotNull() & b.isNotNull()
+    return (
+        sides[0].join(sides[1], list(spec.keys), "full_outer")
+        .select(
+            *spec.keys,
+            F.when(b.isNull(), "missing").when(a.isNull(), "extra").otherwise("changed").alias("difference"),
+            F.when(changed, differing).alias("changed_columns"),
+        )
+        .filter(F.col("changed_columns").isNull() | (F.size("changed_columns") > 0))
+    )
+
+
+def fold_generations(rows: DataFrame, spec: TableSpec, markers_before: dt.datetime) -> DataFrame:
+    """One row per key from the appended generations of a state, expired delete markers dropped.
+
+    The greatest LSN stays, null lowest, then the greatest offset and generation. A key
+    whose winner is a delete marker written before `markers_before` is gone for good.
+    """
+    columns = [c for c in rows.columns if c != "generation"]
+    rest = [c for c in columns if c not in spec.keys]
+    winner = F.max_by(F.struct(*rest), F.struct("_cdc_lsn", "_cdc_offset", "generation")).alias(_WIN)
+    expired = F.col("_cdc_op").eqNullSafe("d") & (F.col("_cdc_processed_at") < F.lit(markers_before))
+    return (
+        rows.groupBy(*spec.keys)
+        .agg(winner)
+        .select(*spec.keys, f"{_WIN}.*")
+        .select(*columns)
+        .filter(~F.coalesce(expired, F.lit(False)))
+    )

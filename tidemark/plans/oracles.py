@@ -377,12 +377,57 @@ SELECT DISTINCT part, off, op, lsn, ts_ms, {", ".join(PRODUCTS_FIELDS)} FROM (
 """
 
 PRODUCTS_CURRENT_STATE_SQL = f"""
-SELECT {", ".join(PRODUCTS_FIELDS)}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op, lsn AS _cdc_lsn
+SELECT {", ".join(PRODUCTS_FIELDS)}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS _cdc_op,
+       CASE WHEN prio = 0 THEN 0 ELSE lsn END AS _cdc_lsn
 FROM ({_latest_state(f'''
-    SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, 'r' AS op, 0::BIGINT AS lsn, updated_at AS ts_ms,
+    SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, 'r' AS op, NULL::BIGINT AS lsn, updated_at AS ts_ms,
            {", ".join(PRODUCTS_FIELDS)}, 0 AS prio FROM product_export
     UNION ALL
-    SELECT *, 1 AS prio FROM ({_VALID_PRODUCTS_CHANGES}) AS c''', PRODUCTS_FIELDS, "ts_ms,")}) AS s
+    SELECT *, 1 AS prio FROM ({_VALID_PRODUCTS_CHANGES}) AS c''', PRODUCTS_FIELDS, "ts_ms, prio,")}) AS s
+"""
+
+# Every version of each order, by log position, up to the next change of the same order.
+ORDERS_HISTORY_SQL = f"""
+SELECT part AS "partition", off AS "offset", {_ORDER_COLS}, op AS cdc_op, lsn AS src_lsn,
+       make_timestamp(src_ts_ms * 1000) AS valid_from, make_timestamp(next_ms * 1000) AS valid_to, is_last AS is_current
+FROM (
+    SELECT *, LEAD(src_ts_ms) OVER w AS next_ms, LEAD(off) OVER w IS NULL AS is_last
+    FROM (SELECT DISTINCT * FROM ({VALID_ORDERS_CHANGES}) AS v WHERE lsn IS NOT NULL) AS c
+    WINDOW w AS (PARTITION BY id ORDER BY lsn, off)
+) AS h WHERE op <> 'd'
+"""
+
+# Live orders with the live customer and product that they name.
+ORDERS_ENRICHED_SQL = f"""
+SELECT o.id, o.status, o.quantity, o.total_price, o.created_at,
+       o.customer_id, c.id IS NOT NULL AS customer_found, c.name AS customer_name, c.email AS customer_email,
+       o.product_id, p.id IS NOT NULL AS product_found, p.name AS product_name, p.category AS product_category
+FROM ({ORDERS_CURRENT_STATE_SQL}) AS o
+LEFT JOIN ({CUSTOMERS_CURRENT_STATE_SQL}) AS c ON o.customer_id = c.id
+LEFT JOIN ({PRODUCTS_CURRENT_STATE_SQL}) AS p ON o.product_id = p.id
+"""
+
+_COMPARED = [*list(ORDERS_FIELDS)[1:], "_cdc_event_time", "_cdc_op", "_cdc_lsn"]
+_CHANGED = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)
+
+# Orders that differ between two stored states.
+STATE_DIFF_SQL = f"""
+SELECT * FROM (
+    SELECT COALESCE(a.id, b.id) AS id,
+           CASE WHEN b.id IS NULL THEN 'missing' WHEN a.id IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+           CASE WHEN a.id IS NOT NULL AND b.id IS NOT NULL
+                THEN list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS changed_columns
+    FROM order_state AS a FULL OUTER JOIN order_state_rebuilt AS b ON a.id = b.id
+) AS d WHERE changed_columns IS NULL OR len(changed_columns) > 0
+"""
+
+# The stored row that stays of each order, without delete markers from before 2026-03-09 00:00 UTC.
+COMPACT_ORDERS_STATE_SQL = """
+SELECT * EXCLUDE (generation, rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY _cdc_lsn DESC NULLS LAST, _cdc_offset DESC NULLS LAST,
+                                 generation DESC) AS rn
+    FROM order_state_generations
+) AS g WHERE rn = 1 AND NOT (_cdc_op = 'd' AND epoch_ms(_cdc_processed_at) < 1773014400000)
 """
 
 # Orders whose presence or LSN differs between the unordered merge and the log-ordered apply.
@@ -845,6 +890,10 @@ FROM (
 ORACLES: dict[str, str] = {
     "state_as_of": STATE_AS_OF_SQL,
     "orders_by_status": ORDERS_BY_STATUS_SQL,
+    "orders_history": ORDERS_HISTORY_SQL,
+    "orders_enriched": ORDERS_ENRICHED_SQL,
+    "state_diff_between_runs": STATE_DIFF_SQL,
+    "compact_orders_state": COMPACT_ORDERS_STATE_SQL,
     "preview_table": PREVIEW_TABLE_SQL,
     "stale_state_rows": STALE_STATE_ROWS_SQL,
     "hot_keys": HOT_KEYS_SQL,

@@ -174,12 +174,16 @@ def register_table(spark: SparkSession, root: str, database: str = "shop") -> Da
 
 
 def products_current_state(spark: SparkSession, root: str, snapshot_lsn: int = 0) -> DataFrame:
-    """Seed products state from the bulk export, then stream the flat products topic on top."""
+    """Seed products state from the bulk export, then stream the flat products topic on top.
+
+    Any change outranks the export, even one without a log position, so exported rows are
+    stored without one. They are returned with `snapshot_lsn`.
+    """
     shop = Shop(spark, root)
     spec = shop.spec("products")
     run = new_run_folder(spark, "products_state")
     state = StateTable(spark, f"{run}/current/products", spec, shop.state_buckets)
-    state.seed(snapshot_candidates(shop.table("product_export"), spec, snapshot_lsn))
+    state.seed(snapshot_candidates(shop.table("product_export"), spec))
     run_current_state(
         spark,
         feed_stream_path(shop),
@@ -189,12 +193,14 @@ def products_current_state(spark: SparkSession, root: str, snapshot_lsn: int = 0
         server=shop.server,
     )
     state.register("products")
-    return state.rows(spec.row_fields + ["_cdc_event_time", "_cdc_op", "_cdc_lsn"])
+    rows = state.rows(spec.row_fields + ["_cdc_event_time", "_cdc_op", "_cdc_lsn", "_cdc_offset"])
+    exported = F.col("_cdc_offset").isNull()
+    return rows.withColumn("_cdc_lsn", F.when(exported, F.lit(snapshot_lsn).cast("bigint")).otherwise(F.col("_cdc_lsn"))).drop("_cdc_offset")
 
 
-def snapshot_candidates(export: DataFrame, spec: TableSpec, lsn: int) -> DataFrame:
+def snapshot_candidates(export: DataFrame, spec: TableSpec) -> DataFrame:
     """State candidates for a bulk export: snapshot events timed by each row's `updated_at`."""
-    events = snapshot_to_changes(export, spec, lsn=lsn).withColumn(
+    events = snapshot_to_changes(export, spec, lsn=None).withColumn(
         "cdc_ts_ms", F.col("after.updated_at")
     ).withColumn("offset", F.lit(None).cast("bigint"))
     return st.change_candidates(events, spec)

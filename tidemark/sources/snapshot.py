@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.spec import TableSpec
 
 
-def snapshot_to_changes(rows: DataFrame, spec: TableSpec, lsn: int = 0, ts_ms: int | None = None) -> DataFrame:
+def snapshot_to_changes(rows: DataFrame, spec: TableSpec, lsn: int | None = 0, ts_ms: int | None = None) -> DataFrame:
     """Turn existing rows into snapshot (`r`) change events, values verbatim.
 
     The snapshot LSN must be lower than that of every later change so any change made
-    after the snapshot outranks it.  A bulk export read with `spark.read.jdbc` using a
+    after the snapshot outranks it; a null LSN is lower than any.  A bulk export read with `spark.read.jdbc` using a
     partition column, or a Parquet export, feeds in the same way.
     """
     row_type = spec.row_schema
