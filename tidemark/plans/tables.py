@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import job
 from tidemark.operators import state as st
 from tidemark.operators.ordering import following
 from tidemark.operators.parse import valid_changes
 from tidemark.operators.records import dedupe_positions
 from tidemark.plans.context import UTC, Shop
-from tidemark.plans.streams import snapshot_candidates
+from tidemark.plans.streams import QUARANTINE_SCHEMA, snapshot_candidates
+from tidemark.streaming.jobs import await_all, read_archive, read_json_log
 from tidemark.streaming.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -104,3 +107,27 @@ def compact_orders_state(spark: SparkSession, root: str, as_of: dt.datetime = CO
     compacted = spark.read.parquet(path)
     log.info("orders state after compaction: %s", _rows_and_markers(compacted))
     return compacted
+
+
+def replication_job(spark: SparkSession, root: str, archive_format: str = "parquet") -> DataFrame:
+    """Run the submitted job over both parts of the feed; count what reached each table's sinks."""
+    shop = Shop(spark, root)
+    settings = job.Settings(
+        feed=f"{root.rstrip('/')}/change_feed*.parquet",
+        registry=shop.path("capture_tables"),
+        target=new_run_folder(spark, "replication"),
+        archive_format=archive_format,
+        once=True,
+    )
+    running = job.start(spark, settings)
+    await_all(spark, running.queries)
+    failed = read_json_log(spark, running.dead_letters, QUARANTINE_SCHEMA)
+    topics = {state.spec.topic(shop.server): name for name, state in running.states.items()}
+    table = F.element_at(F.create_map(*[F.lit(x) for pair in topics.items() for x in pair]), F.col("topic"))
+    sinks = [failed.select(table.alias("table_name"), F.lit("quarantined").alias("sink"))]
+    for name, state in running.states.items():
+        archive = read_archive(spark, running.archives[name], archive_format)
+        sinks.append(archive.select(F.lit(name), F.lit("archived")))
+        sinks.append(state.rows().select(F.lit(name), F.lit("live_rows")))
+    reached = [F.count_if(F.col("sink") == sink).alias(sink) for sink in ("archived", "quarantined", "live_rows")]
+    return reduce(DataFrame.union, sinks).groupBy("table_name").agg(*reached)

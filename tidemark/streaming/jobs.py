@@ -13,6 +13,7 @@ one exactly where it committed.  Sinks are idempotent per micro-batch:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -22,9 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.parse import archive_rows, classify, null_value_dead_letters, parse_changes, quarantine_rows
 from tidemark.operators.records import drop_tombstones, on_topic
+from tidemark.operators.state import batch_counts
 from tidemark.spec import TableSpec
 from tidemark.streaming.state_table import StateTable
 
+log = logging.getLogger(__name__)
+
 # Interval between micro-batches when running continuously.
 DEFAULT_INTERVAL = "30 seconds"
 
@@ -124,6 +128,7 @@ def start_current_state(
     server: str = "dbserver1",
     register_as: tuple[str | None, str] | None = None,
     on_batch: Callable[[int, int], None] | None = None,
+    log_counts: bool = False,
 ) -> StreamingQuery:
     """Keep a current-state table up to date from a stream of change records.
 
@@ -131,7 +136,8 @@ def start_current_state(
     applied change nothing and do not fail the query (the quarantine query sets them
     aside); the valid ones are reduced to one winner per key and appended to the state,
     where the log position decides.  Empty batches write nothing.  `register_as=(database,
-    name)` points a catalog view at the state once it exists.
+    name)` points a catalog view at the state once it exists. With `log_counts`, each
+    batch's events, upserts and delete keys are logged; the parsed batch is kept for both.
     """
     spec = state.spec
     stream = on_topic(records, spec.topic(server))
@@ -139,7 +145,15 @@ def start_current_state(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # An empty batch (or one with no valid change) reduces to no winners and writes nothing.
-        touched = state.apply(parse_changes(batch, spec))
+        events = parse_changes(batch, spec)
+        if log_counts:
+            events = events.persist()
+            counts = batch_counts(events, spec).first()
+            log.info("%s batch %d: %d events, %d upserts, %d delete keys", spec.name, batch_id, *counts)
+        try:
+            touched = state.apply(events)
+        finally:
+            events.unpersist()
         if touched == 0:
             return
         # The view reduces the live generations at query time, so once it exists it always
@@ -197,9 +211,9 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Archived rows as committed by the file sink (empty, not an error, when none were)."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return spark.read.schema(ARCHIVE_SCHEMA).format(fmt).load(path)
 
 
 def read_json_log(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -7,7 +7,7 @@ needs.  The quarantine query reads its source once for each table, the others on
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,9 @@ def start_replication(
     server: str = DEFAULT_SERVER,
     database: str | None = None,
     latest_specs: bool = True,
+    archive_format: str = "parquet",
+    only_topics: Collection[str] | None = None,
+    log_counts: bool = False,
 ) -> Replication:
     """Start quarantine, archive and state queries for every subscribed table; return the handles.
 
@@ -50,8 +53,14 @@ def start_replication(
     as soon as any query fails.  `buckets` splits each state; choose it so that one holds
     about 1 GB.  Each table is read with its latest spec version unless
     `latest_specs` is false; a state table created with an older spec is widened.
+    `only_topics` leaves out the other subscribed tables.
     """
     topics = registry.topics(server, subscribed_only=True, latest=latest_specs)
+    if only_topics is not None:
+        unknown = set(only_topics) - set(topics)
+        if unknown:
+            raise ValueError(f"not topics of subscribed tables: {sorted(unknown)}")
+        topics = {t: s for t, s in topics.items() if t in only_topics}
     out = Replication(dead_letters=f"{target}/dlq")
     out.queries.append(
         start_quarantine(source(list(topics)), topics, out.dead_letters, f"{checkpoints}/dlq", trigger)
@@ -60,7 +69,8 @@ def start_replication(
         out.archives[spec.name] = f"{target}/raw/{spec.name}"
         out.queries.append(
             start_archive(
-                source([topic]), spec, out.archives[spec.name], f"{checkpoints}/{spec.name}_archive", trigger, server
+                source([topic]), spec, out.archives[spec.name], f"{checkpoints}/{spec.name}_archive", trigger, server,
+                archive_format,
             )
         )
         state = StateTable(spark, f"{target}/current/{spec.name}", spec, buckets=buckets)
@@ -68,7 +78,7 @@ def start_replication(
         out.queries.append(
             start_current_state(
                 source([topic]), state, f"{checkpoints}/{spec.name}_state", trigger,
-                server=server, register_as=(database, spec.name),
+                server=server, register_as=(database, spec.name), log_counts=log_counts,
             )
         )
     return out
