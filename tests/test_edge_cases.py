@@ -336,10 +336,11 @@ def test_text_fields_hold_only_json_strings_and_records_end_after_the_object(spa
     # Records damaged on purpose: a number, an object and a boolean as text, then text after the record.
     text = envelope("c", 1, 10)
     wrong = [envelope("c", 2, 11, status=5), envelope("c", 3, 12, status={"a": 1}), envelope("c", 4, 13, status=True)]
-    values = [text + " \n", *wrong, text + " {}", text + "x", text + text]
+    values = [text + " \n", *wrong, text + " {}", text + "x", text + text, text + "}"]
     events = classify(parse_changes(records(spark, values), ORDERS), ORDERS).orderBy("offset").collect()
-    assert [e.failure_reason for e in events] == [None] + ["malformed"] * 6
-    assert [e.after and (e.after.id, e.after.status) for e in events] == [(1, "PAID"), (2, None), (3, None), (4, None), None, None, None]
+    assert [e.failure_reason for e in events] == [None] + ["malformed"] * 7
+    after = [e.after and (e.after.id, e.after.status) for e in events]
+    assert after == [(1, "PAID"), (2, None), (3, None), (4, None), None, None, None, None]
 
 
 def test_rows_may_hold_maps(spark):

@@ -1,8 +1,8 @@
 """The replication job to submit: every sink of every subscribed table, from named settings.
 
-    spark-submit --conf spark.checkpoint.dir=... -m tidemark.job --feed ... --registry ... --target ...
+    python -m tidemark.job --feed ... --registry ... --target ...
 
-A restart with the same settings goes on where each sink stopped.
+`spark.checkpoint.dir` must name a shared folder in Spark's configuration. A restart with the same settings goes on where each sink stopped.
 """
 
 from __future__ import annotations

@@ -91,8 +91,10 @@ def _row(img: Column, spec: TableSpec) -> Column:
 
 
 def _parsed(records: DataFrame, spec: TableSpec) -> DataFrame:
-    wrapped = F.concat(F.lit('{"r":'), "raw_value", F.lit("}"))
-    return _parse_barrier(_decoded(records), F.from_json(wrapped, spec.wire_schema, _json_options()))
+    wrapped = F.concat(F.lit('{"r":'), "raw_value", F.lit(',"end":true}'))
+    parsed = _parse_barrier(_decoded(records), F.from_json(wrapped, spec.wire_schema, _json_options()))
+    # A surplus brace closes the wrapper early, and the parser stops there.
+    return parsed.withColumn("_parsed", F.when(F.col("_parsed.end"), F.col("_parsed")))
 
 
 def _tests(images: list[Column], spec: TableSpec) -> list[Column]:

@@ -78,7 +78,7 @@ class TableSpec:
 
     @property
     def wire_schema(self) -> T.StructType:
-        """Schema of `{"r": record}`; the wrapper makes text after a record a syntax error.
+        """Schema of `{"r": record, "end": true}`; text after a record is a syntax error or hides the end.
 
         Metadata fields may have any JSON type, so that only row fields can be of a wrong one.
         """
@@ -89,7 +89,9 @@ class TableSpec:
             images, metadata = [T.StructField("before", row), T.StructField("after", row)], ENVELOPE_METADATA
         payload = T.StructType([*images, *[T.StructField(m, T.VariantType()) for m in metadata]])
         record = T.StructType([T.StructField("payload", payload)])
-        return T.StructType([T.StructField("r", record), T.StructField(CORRUPT_COLUMN, T.StringType())])
+        return T.StructType(
+            [T.StructField("r", record), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
+        )
 
     def keys_only(self) -> "TableSpec":
         """The same table with only its key columns declared.
