@@ -28,18 +28,34 @@ class Band(NamedTuple):
     most: float
 
 
-#: Prose compresses to a half or a third, more the longer it is; texts of a few hundred
-#: bytes barely do. Random letters and digits stay below 1.3, repetition passes 4 to 5.
+#: The least and greatest ratio of known good prose in each class of lengths, widened by 0.1
+#: below and 0.03 above. Repetition and lists lie close above prose, random strings far below.
+#: Classes below 256 bytes are set from pieces of such texts. From 16 KB on few texts are
+#: known, so the band is wider there, and from 64 KB on it follows the rise of the ratios.
 BANDS = (
-    Band(200, 0.8, 3.0),
-    Band(500, 1.05, 3.5),
-    Band(1_000, 1.3, 4.0),
-    Band(4_000, 1.4, 4.5),
-    Band(16_000, 1.5, 5.0),
-    Band(float("inf"), 1.6, 6.0),
+    Band(64, 0.0, 1.07),
+    Band(96, 0.77, 1.36),
+    Band(128, 0.91, 1.48),
+    Band(181, 1.0, 1.57),
+    Band(256, 1.15, 1.66),
+    Band(362, 1.27, 1.63),
+    Band(512, 1.31, 1.85),
+    Band(724, 1.37, 1.91),
+    Band(1_024, 1.55, 2.01),
+    Band(1_448, 1.62, 2.07),
+    Band(2_048, 1.74, 2.13),
+    Band(2_896, 1.82, 2.19),
+    Band(4_096, 1.94, 2.24),
+    Band(5_793, 2.02, 2.31),
+    Band(8_192, 2.05, 2.38),
+    Band(11_585, 2.12, 2.41),
+    Band(16_384, 2.16, 2.44),
+    Band(65_536, 2.2, 2.5),
+    Band(262_144, 2.2, 2.7),
+    Band(float("inf"), 2.2, 3.0),
 )
 CHUNK_BYTES = 4_096
-#: The share of a text's chunks that may lie outside their band.
+#: The share of a text's bytes that may lie in chunks outside their band.
 MAX_BAD_CHUNKS = 0.25
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -109,7 +125,7 @@ def _measure(texts: pa.Array) -> pa.Array:
                 "ratio": _ratio(data, compressor),
                 "chunk_ratios": [
                     _ratio(data[i : i + CHUNK_BYTES], compressor)
-                    for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
+                    for i in range(0, len(data), CHUNK_BYTES)
                 ],
             }
         )
@@ -129,10 +145,10 @@ def rate_quality(text: Column, bands=BANDS) -> Column:
     Its counts are n_words, word_chars (code points in words), n_symbols, n_dup_lines
     (lines with a word that equal an earlier line) and n_repeat_words (words in 8-word
     runs that the text holds twice or more). `ratio` is the whole text's compression
-    ratio and `chunk_ratios` those of its full 4 KB chunks. `base_failed` is true below
+    ratio and `chunk_ratios` those of its 4 KB chunks, the last of which may be shorter. `base_failed` is true below
     20 words or when over 30% of the words are repeated. `kept` is false then, or when
     the ratio lies outside the band for the text's length, or when over a quarter of the
-    chunks lie outside theirs.
+    bytes are in chunks outside the band for the chunk's length.
 
     A null text counts as an empty one, which fails.
     """
@@ -140,8 +156,13 @@ def rate_quality(text: Column, bands=BANDS) -> Column:
     def judge(m: Column) -> Column:
         size = F.coalesce(F.octet_length(text), F.lit(0))
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-        bad = F.size(F.filter(m["chunk_ratios"], lambda r: ~_in_band(r, F.lit(CHUNK_BYTES), bands)))
-        good = _in_band(m["ratio"], size, bands) & (bad <= MAX_BAD_CHUNKS * F.size(m["chunk_ratios"]))
+
+        def bad_bytes(ratio: Column, i: Column) -> Column:
+            length = F.least(F.lit(CHUNK_BYTES), size - i * CHUNK_BYTES)
+            return F.when(_in_band(ratio, length, bands), 0).otherwise(length)
+
+        bad = F.aggregate(F.transform(m["chunk_ratios"], bad_bytes), F.lit(0), lambda a, b: a + b)
+        good = _in_band(m["ratio"], size, bands) & (bad <= MAX_BAD_CHUNKS * size)
         fields = [m[c].alias(c) for c in (*_COUNTS, "ratio", "chunk_ratios")]
         return F.struct(*fields, failed.alias("base_failed"), (~failed & good).alias("kept"))
 
