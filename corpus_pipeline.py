@@ -10,11 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
 from tidemark.llm.decontaminate import drop_contaminated
-from tidemark.llm.mix import mix_sources
+from tidemark.llm.mix import repeat_by_mix
 from tidemark.llm.quality import keep_good
 from tidemark.llm.queries import VOCABULARY
 from tidemark.llm.simhash import drop_near_duplicates
@@ -39,10 +38,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    copies = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), "copies")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    taken = docs.join(copies.filter("copies > 0"), docs["doc_id"] == copies["mixed_id"])
-    return taken.withColumn("copy", times).select(*docs.columns)
+    return repeat_by_mix(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

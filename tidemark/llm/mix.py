@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD_PATTERN, stored
+from tidemark.llm.common import WORD_PATTERN, numbered, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -68,6 +68,7 @@ def mix_sources(
     max_copies: int = MAX_COPIES,
     preference: Column | None = None,
     seed: int = 0,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every document.
 
@@ -77,7 +78,8 @@ def mix_sources(
 
     A null or empty text has size 0. Documents without a source form one of their own.
     Repeated rows are documents of their own; equal ones tie, and any of them may be
-    taken. Other columns are ignored unless `preference` names them.
+    taken. Other columns are ignored unless `preference` names them; those in `carry` are
+    returned after the rest.
     """
     odds = F.lit(1.0) if preference is None else preference.cast("double")
     sized = stored(
@@ -87,6 +89,7 @@ def mix_sources(
             F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
             _random(seed).alias("random"),
             odds.alias("preference"),
+            *carry,
         ),
         "mix-sizes",
     )
@@ -117,5 +120,16 @@ def mix_sources(
     return (
         ranked.join(slices, F.col("source").eqNullSafe(F.col("slice_source")) & F.col("slice").eqNullSafe(F.col("slice_no")))
         .withColumn("middle", middle)
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"))
+        .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"), *carry)
     )
+
+
+def repeat_by_mix(docs: DataFrame) -> DataFrame:
+    """Each row as often as `mix_sources` takes it, with all its columns.
+
+    Rows without an id and rows that share one are documents of their own.
+    """
+    rows = numbered(docs, "mix-rows")
+    mixed = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), carry=("row",))
+    taken = rows.join(mixed.filter("copies > 0").select("row", "copies"), "row")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
