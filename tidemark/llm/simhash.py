@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import numbered, stored
 from tidemark.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -93,6 +93,17 @@ def near_duplicates(
     Documents with equal fingerprints count as one from the start, so a bucket holds
     only different fingerprints that agree in half their bits.
     """
+    printed, classes = _grouped(docs.select("doc_id", "text"), shingle_words, max_distance, blocks)
+    named = classes.select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their fingerprint for their text, and (fingerprint, first).
+
+    `first` is a struct of the rows' other columns: the smallest of the fingerprint's
+    component, doc_id before the others and null ids last.
+    """
     if not 0 <= max_distance < blocks:
         raise ValueError("there must be more blocks than bits that may differ")
 
@@ -105,8 +116,10 @@ def near_duplicates(
         found = [spanning_links(np.array(b.values, np.int64), max_distance) for b in buckets]
         return pa.array([[{"a": a, "b": b} for a, b in f] for f in found], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    printed = stored(docs.select("doc_id", fingerprints("text").alias("fingerprint")), "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    others = [c for c in docs.columns if c != "text"]
+    printed = stored(docs.select(*others, fingerprints("text").alias("fingerprint")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), *others)
+    distinct = printed.groupBy("fingerprint").agg(F.min(order).alias("first"))
     keys = [
         F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("bits"))
         for i, m in enumerate(_block_masks(blocks, max_distance))
@@ -121,18 +134,21 @@ def near_duplicates(
     )
     members = connected_components(close)
     named = distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first_id"
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"
     )
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("fingerprint", "component_id")
-    return printed.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    return printed, named.drop("first").join(smallest, "component").select("fingerprint", "first")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The first document of each group of near-duplicates, with all its columns.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, blocks: int = BLOCKS
+) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns.
 
-    Takes the options of `near_duplicates`. Rows that share the id of the first document
-    stay, and so do documents without an id.
+    It is a row with the group's smallest id, or one without an id if no other is there.
+    Rows that share an id count as documents of their own.
     """
-    extra = near_duplicates(docs, **options).filter("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    rows = numbered(docs, "near-duplicate-rows")
+    printed, classes = _grouped(rows.select("doc.doc_id", "row", "doc.text"), shingle_words, max_distance, blocks)
+    extra = printed.join(classes, "fingerprint").filter("row != first.row").select("row")
+    return rows.join(extra, "row", "left_anti").select("doc.*")
