@@ -69,14 +69,18 @@ def find_benchmark_items(
 
     Words are runs of letters and digits in lower case. `containment` is the share of
     the item's distinct shingles that the document holds. An item with fewer words than
-    a shingle is found only in documents that consist of just its words. Null or empty
+    a shingle is found wherever its words follow each other. Null or empty
     texts match nothing. Rows that share an id count as one document or item, null ids
     included, and the pair gets the largest share found. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
     sketches = _sketches(items, shingle_words, min_containment)
-    hashes = docs.select("doc_id", F.explode(_shingles(F.col("text"), shingle_words, _hash)).alias("hash"))
+    # Items shorter than a shingle are looked up among runs of their own length.
+    n_words = F.regexp_count(F.lower("item_text"), F.lit(_WORD))
+    short = items.select(n_words.alias("n")).filter((F.col("n") > 0) & (F.col("n") < shingle_words)).distinct().collect()
+    runs = [_shingles(F.col("text"), size, _hash) for size in (shingle_words, *sorted(r.n for r in short))]
+    hashes = docs.select("doc_id", F.explode(F.concat(*runs)).alias("hash"))
     candidates = hashes.join(sketches, "hash").select("doc_id", "item_id", "item_text").distinct()
 
     found = candidates.withColumnRenamed("doc_id", "candidate_id")
