@@ -7,6 +7,8 @@ few documents skip the rest of a file.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import zlib
 
@@ -43,13 +45,16 @@ class WordIds(dict):
     white space as a boundary and drop it, as the word-level vocabularies do. Most new
     words are known ones with a capital or a mark at the end. If the tokenizer ignores
     case and parts letters from marks, such a word gets the ids of its two parts, and one
-    of only the letters a-z skips the steps before the vocabulary.
+    of only the letters a-z skips the steps before the vocabulary. Added tokens are matched
+    with their case, so a word that holds one in any case is encoded as it stands.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.definition, self.tokenizer, self.parts = definition, Tokenizer.from_str(definition), False
         self.vocabulary = self.tokenizer.model
+        added = [re.escape(t["content"].lower().encode()) for t in json.loads(definition).get("added_tokens") or []]
+        self.holds_added = re.compile(b"|".join(added) or b"(?!)").search
         self.parts = self._encode(b"word") == self._look_up(b"word") and all(
             self._encode(b"Word" + mark) == self._encode(b"word") + self._encode(mark)
             for mark in (bytes([m]) for m in _MARKS)
@@ -59,12 +64,13 @@ class WordIds(dict):
         return _packed([piece.id for piece in self.vocabulary.tokenize(word.decode())])
 
     def _encode(self, word: bytes) -> bytes:
-        if self.parts and word.isalpha() and word.islower():
+        if self.parts and word.isalpha() and word.islower() and not self.holds_added(word):
             return self._look_up(word)
         return _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.lower().rstrip(_MARKS) if self.parts else word
+        parted = self.parts and not self.holds_added(word.lower())
+        stem = word.lower().rstrip(_MARKS) if parted else word
         # A stem that ends in another mark would be parted inside a run of marks.
         if stem != word and stem.decode()[-1:].isalnum():
             marks = word[len(stem) :]
