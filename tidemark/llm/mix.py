@@ -61,6 +61,11 @@ def _random(seed: int) -> Column:
     return (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(2**52 - 1) + 0.5) / float(2**52)
 
 
+def longer_texts() -> Column:
+    """A preference for longer texts: 1 for an empty one, one more for each tenfold length."""
+    return F.log10(F.coalesce(F.length("text"), F.lit(0)) + 10.0)
+
+
 def mix_sources(
     docs: DataFrame,
     weights=WEIGHTS,
@@ -95,7 +100,7 @@ def mix_sources(
     )
     targets = source_targets(sized, weights, share, max_copies).withColumnRenamed("source", "of_source")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    part = F.col("ratio") - F.col("whole")  # the inclusion probability that the source's documents share
+    part = F.col("ratio") - F.col("whole")  # the inclusion probability of a document with preference 1
     rank = (F.col("random") / (1 - F.col("random"))) / (part / (1 - part) * F.col("preference"))
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
@@ -125,11 +130,11 @@ def mix_sources(
 
 
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
-    """Each row as often as `mix_sources` takes it, with all its columns.
+    """Each row as often as `mix_sources` takes it, preferring longer texts, with all its columns.
 
     Rows without an id and rows that share one are documents of their own.
     """
     rows = numbered(docs, "mix-rows")
-    mixed = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), carry=("row",))
+    mixed = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), preference=longer_texts(), carry=("row",))
     taken = rows.join(mixed.filter("copies > 0").select("row", "copies"), "row")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
 from tidemark.llm.decontaminate import find_benchmark_items
-from tidemark.llm.mix import mix_sources
+from tidemark.llm.mix import longer_texts, mix_sources
 from tidemark.llm.passages import remove_repeated_passages
 from tidemark.llm.quality import rate_quality
 from tidemark.llm.secrets import KINDS, find_secrets, scan_unseen, spans_of, spans_text
@@ -41,8 +41,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into the mix, repeats counted."""
-    mixed = mix_sources(documents(spark, data_dir))
+    """How many words of each document go into the mix, repeats counted; longer texts are preferred."""
+    mixed = mix_sources(documents(spark, data_dir), preference=longer_texts())
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
 
 
