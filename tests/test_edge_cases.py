@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.records import ORDERS, ORDERS_DDL, ORDERS_TOPIC, envelope, records, row
 from tidemark.functions import date_parts, decode_utf8, op_label, utc_date
 from tidemark.operators import state as st
-from tidemark.operators.parse import classify, parse_changes
+from tidemark.operators.parse import classify, parse_changes, parse_mixed
 from tidemark.operators.records import route_by_table
+from tidemark.operators.rewrite import include_tables
+from tidemark.operators.state import batch_counts
 from tidemark.spec import FLAT, TableSpec
 from tidemark.streaming.state_table import StateTable
 from tidemark.streaming.workspace import checkpoint_root
@@ -352,3 +354,25 @@ def test_rows_may_hold_maps(spark):
     table.apply(events)
     assert [r.tags for r in table.rows().collect()] == [{"a": "c"}]
     assert [r.tags for r in st.apply_changes(table.rows(), events, spec).collect()] == [{"a": "c"}]
+
+
+def test_a_value_must_be_one_json_object_and_nothing_else(spark):
+    good = envelope("c", 1, 5)
+    flat = json.dumps({"payload": {"id": 1, "name": "Lamp", "__op": "c", "__lsn": 5}})  # made up for the test
+    products = TableSpec.from_ddl("products", "id BIGINT, name STRING", wire_format="flat")
+    around = [" \n{}\t ", '{},"x":1', "{0}{0}", "{0},{0}", "{}}}", "{}]", "{} x", '{0}],"list":[{0}', '{0}],"r":[{0}', '{},{{"_mark":1}}]}}', "[{}]"]
+    for value, spec in ((good, ORDERS), (flat, products)):
+        recs = records(spark, [a.format(value) for a in around], topic=spec.topic())
+        got = [r[0] for r in classify(parse_changes(recs, spec), spec).orderBy("offset").select("failure_reason").collect()]
+        assert got == [None] + ["malformed"] * (len(around) - 1)
+        mixed = parse_mixed(recs, {spec.topic(): spec, "other": ORDERS}).orderBy("offset")
+        assert [r.failure_reason for r in mixed.collect()] == got
+    assert include_tables(records(spark, [a.format(good) for a in around]), ["public.orders"]).count() == 1
+
+
+def test_counts_use_the_whole_key(spark):
+    spec = TableSpec.from_ddl("lines", "order_id BIGINT, line BIGINT", keys=("order_id", "line"))
+    values = [envelope("c", 0, 5, image={"order_id": 1, "line": n}) for n in (1, 2, 3, 3)]
+    values.append(envelope("d", 0, 6, image={"order_id": 1, "line": 2}))
+    counts = batch_counts(parse_changes(records(spark, values, topic=spec.topic()), spec), spec).first()
+    assert tuple(counts) == (5, 3, 1)

@@ -5,6 +5,8 @@ import io
 
 from tests.conftest import data_dir
 from tidemark.plans import reports, state
+from tidemark.plans.context import Shop
+from tidemark.streaming.jobs import quarantined
 
 
 def plan(df, mode="formatted"):
@@ -53,3 +55,12 @@ def test_state_reads_reduce_per_bucket_without_a_shuffle(spark):
     text = plan(table.rows())
     assert "Exchange" not in text
     assert "Bucketed: true" in text
+
+
+def test_quarantine_reads_the_feed_once_for_all_tables(spark):
+    shop = Shop(spark, data_dir("sf0.001"))
+    topics = shop.registry.topics(subscribed_only=False)
+    assert len(topics) > 2
+    assert plan(quarantined(shop.feed, topics), "simple").count("FileScan") == 1
+    for job in (reports.hot_keys, reports.approx_changed_keys, reports.recheck_dead_letters):
+        assert plan(job(spark, data_dir("sf0.001")), "simple").count("FileScan") == 1

@@ -1,9 +1,10 @@
 """Decoding change records into events, and classifying the ones that cannot be applied.
 
-A record is parsed exactly once with `from_json` in PERMISSIVE mode and an explicit
-corrupt-record column.  Spark then keeps every field it could convert and reports the
-record text in the corrupt column when anything was not JSON, not an object, or of the
-wrong JSON type.  That single parse feeds three views of a record:
+A record is parsed with `from_json` in PERMISSIVE mode and an explicit corrupt-record
+column.  Spark then keeps every field it could convert and reports the record text in the
+corrupt column when anything was not JSON, not an object, or of the wrong JSON type.  Text
+fields and metadata are read as VARIANT, which tells a string from a number or an object.
+That single parse feeds three views of a record:
 
 * the permissive view (absent or wrongly typed fields are null), used by the
   operators that read records as leniently as Spark's JSON reader does;
@@ -13,8 +14,11 @@ wrong JSON type.  That single parse feeds three views of a record:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import audit_stamp, date_parts, decode_utf8, event_time, is_utf8, op_label
 from tidemark.spec import CORRUPT_COLUMN, FLAT, TableSpec
@@ -34,13 +38,19 @@ REASONS = (TOMBSTONE, MALFORMED, UNKNOWN_OP, MISSING_IMAGE, NULL_KEY)
 NULL_VALUE_REASON = "null_value_or_parse_error"
 
 
-def _json_options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+#: Only what the JSON standard allows counts as JSON.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
-def _decoded(records: DataFrame) -> DataFrame:
+def _decoded(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Broker coordinates plus the value and key as text; the raw bytes are not kept.
 
+    `_text` is the value where it was valid UTF-8.
     Records that already carry their value as text (`raw_value`, as in the archive) are
     taken as they are.
     """
@@ -49,13 +59,13 @@ def _decoded(records: DataFrame) -> DataFrame:
         text = [
             decode_utf8("value").alias("raw_value"),
             F.col("value").isNull().alias("is_tombstone"),
-            F.coalesce(is_utf8("value"), F.lit(True)).alias("_utf8"),
+            F.when(is_utf8("value"), F.col("value").cast("string")).alias("_text"),
         ]
     else:
         text = [
             F.col("raw_value"),
             F.col("raw_value").isNull().alias("is_tombstone"),
-            F.lit(True).alias("_utf8"),
+            F.col("raw_value").alias("_text"),
         ]
     if "key" in records.columns:
         key = decode_utf8("key").alias("record_key")
@@ -63,150 +73,193 @@ def _decoded(records: DataFrame) -> DataFrame:
         key = F.col("record_key")
     else:
         key = F.lit(None).cast("string").alias("record_key")
-    return records.select("topic", "partition", "offset", ts.alias("kafka_ts"), *text, key)
+    return records.select("topic", "partition", "offset", ts.alias("kafka_ts"), *text, key, *keep)
+
 
+def read_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Add the struct `name`, where `list[1]` is the JSON object in `text`, next to the corrupt column.
 
-def _parse_barrier(df: DataFrame, parsed: Column) -> DataFrame:
-    """Attach the parsed struct behind a generator so filters above cannot re-inline it.
+    It is null unless the text is one JSON object with only white space around it. To tell,
+    the text is parsed between two marks in a list. The marks hold the text's own hash, so
+    neither further text nor anything that closes the list early passes for them.
 
-    Predicate pushdown substitutes aliases into pushed filters; for an expensive
-    expression such as `from_json` that would evaluate the parse once per reference.
-    A `Generate` node is a boundary the optimizer does not push through, so the JSON is
-    parsed once per record however many fields are used later.
+    The struct comes from a generator: predicate pushdown does not go through it, so each
+    text is parsed once however many fields are used later.
     """
-    return df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    mark = F.concat(F.lit('{"_mark":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"list":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    element = T.StructType([T.StructField("_mark", T.LongType()), *schema.fields])
+    wire = T.StructType([T.StructField("list", T.ArrayType(element)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
+    def alone(parsed: Column) -> Column:
+        marks = [F.get(parsed["list"], F.lit(i))["_mark"] == F.xxhash64(text) for i in (0, 2)]
+        return (F.size(parsed["list"]) == 3) & F.get(parsed["list"], F.lit(1)).isNotNull() & marks[0] & marks[1]
 
-def _scalar(value: Column, kind: str, path: str = "$") -> Column:
-    """The string or bigint at `path` of a JSON value; null where it has another type."""
-    at = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(at) == kind.upper(), F.try_variant_get(value, path, kind))
+    return df.select("*", F.explode_outer(F.filter(F.array(F.from_json(wrapped, wire, JSON_OPTIONS)), alone)).alias(name))
 
 
-def _row(img: Column, spec: TableSpec) -> Column:
-    """A parsed row image with its declared types."""
-    text = spec.text_fields
-    fields = [(_scalar(img[f], "string") if f in text else img[f]).alias(f) for f in spec.row_fields]
-    return F.when(img.isNotNull(), F.struct(*fields))
+def read_fields(records: DataFrame, ddl: str) -> DataFrame:
+    """Add `p`, a few fields of each record's value; null unless that is one JSON object in UTF-8."""
+    text = F.when(is_utf8("value"), F.col("value").cast("string"))
+    parsed = read_object(records, text, T.StructType.fromDDL(ddl), "_parsed")
+    return parsed.withColumn("p", F.get("_parsed.list", F.lit(1)))
 
 
-def _parsed(records: DataFrame, spec: TableSpec) -> DataFrame:
-    wrapped = F.concat(F.lit('{"r":'), "raw_value", F.lit(',"end":true}'))
-    parsed = _parse_barrier(_decoded(records), F.from_json(wrapped, spec.wire_schema, _json_options()))
-    # A surplus brace closes the wrapper early, and the parser stops there.
-    return parsed.withColumn("_parsed", F.when(F.col("_parsed.end"), F.col("_parsed")))
+def _typed(value: Column, path: str, kind: str) -> Column:
+    """What a VARIANT holds at `path`; null where that has another type."""
+    at = value if path == "$" else F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(at) == kind.upper(), F.try_variant_get(at, "$", kind))
 
 
-def _tests(images: list[Column], spec: TableSpec) -> list[Column]:
-    """Whether the record is broken or has a row field of the wrong type, isn't an object, or lacks a payload."""
-    not_json = ~F.col("_utf8") | F.col("_parsed.r").isNull()
-    wrong = not_json | F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull()
-    for img in images:
-        for f in spec.text_fields:
-            wrong = wrong | ~F.coalesce(F.schema_of_variant(img[f]).isin("STRING", "VOID"), F.lit(True))
-    return [
-        (~F.col("is_tombstone") & wrong).alias("_malformed"),
-        not_json.alias("_not_json"),
-        F.col("_parsed.r.payload").isNull().alias("_no_payload"),
-    ]
+def _text(value: Column, path: str = "$") -> Column:
+    return _typed(value, path, "string")
 
 
-def parse_envelopes(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Decode enveloped change records against a table spec into one event per record.
+def _integer(value: Column, path: str = "$") -> Column:
+    return _typed(value, path, "bigint")
 
-    Absent fields and fields of the wrong JSON type are null while the rest of the record
-    still parses; a tombstone or a value that is not one JSON object gives null fields.
-    """
-    pl = F.col("_parsed.r.payload")
-    source = pl["source"]
-    return _parsed(records, spec).select(
-        "topic",
-        "partition",
-        "offset",
-        "kafka_ts",
-        "raw_value",
-        "record_key",
-        "is_tombstone",
-        _scalar(pl["op"], "string").alias("cdc_op"),
-        _scalar(pl["ts_ms"], "bigint").alias("cdc_ts_ms"),
-        _scalar(source, "bigint", "$.ts_ms").alias("src_ts_ms"),
-        _scalar(source, "string", "$.db").alias("src_db"),
-        _scalar(source, "string", "$.schema").alias("src_schema"),
-        _scalar(source, "string", "$.table").alias("src_table"),
-        _scalar(source, "bigint", "$.lsn").alias("src_lsn"),
-        _scalar(source, "bigint", "$.txId").alias("src_tx_id"),
-        _scalar(pl["transaction"], "string", "$.id").alias("tx_id"),
-        F.lit(None).cast("boolean").alias("deleted"),
-        _row(pl["before"], spec).alias("before"),
-        _row(pl["after"], spec).alias("after"),
-        *_tests([pl["before"], pl["after"]], spec),
-    )
 
+def _op(op: Column, path: str) -> Column:
+    """An operation code; a number or anything else but a string is null.
+
+    Known codes are what they seem; only for others is the record read again to tell.
+    """
+    return F.when(op.isin(*CHANGE_OPS), op).when(op.isNotNull(), _text(F.try_parse_json("_text"), path))
 
-def parse_flat(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Decode flat records (row fields plus `__op`, `__lsn`, ... under payload) into events.
 
-    The images are rebuilt: a delete's row goes to `before`, any other change's to `after`.
+def _row(img: Column, spec: TableSpec) -> Column:
+    """The fields of a parsed row image with their declared types; a struct even where the image is null."""
+    text = spec.text_fields
+    return F.struct(*[(_text(img[f]) if f in text else img[f]).alias(f) for f in spec.row_fields])
+
+
+def _envelope(payload: Column, spec: TableSpec) -> dict[str, Column]:
+    source = payload["source"]
+    return {
+        "cdc_op": _op(payload["op"], "$.payload.op"),
+        "cdc_ts_ms": _integer(payload["ts_ms"]),
+        "src_ts_ms": _integer(source, "$.ts_ms"),
+        "src_db": _text(source, "$.db"),
+        "src_schema": _text(source, "$.schema"),
+        "src_table": _text(source, "$.table"),
+        "src_lsn": _integer(source, "$.lsn"),
+        "src_tx_id": _integer(source, "$.txId"),
+        "tx_id": _text(payload["transaction"], "$.id"),
+        "deleted": F.lit(None).cast("boolean"),
+        "before": F.when(payload["before"].isNotNull(), _row(payload["before"], spec)),
+        "after": F.when(payload["after"].isNotNull(), _row(payload["after"], spec)),
+    }
+
+
+def _flat(payload: Column, spec: TableSpec) -> dict[str, Column]:
+    row, op = F.when(payload.isNotNull(), _row(payload, spec)), payload["__op"]
+    return {
+        "cdc_op": _op(op, "$.payload.__op"),
+        "cdc_ts_ms": _integer(payload["__source_ts_ms"]),
+        "src_ts_ms": _integer(payload["__source_ts_ms"]),
+        "src_db": F.lit(None).cast("string"),
+        "src_schema": F.lit(None).cast("string"),
+        "src_table": _text(payload["__table"]),
+        "src_lsn": _integer(payload["__lsn"]),
+        "src_tx_id": F.lit(None).cast("bigint"),
+        "tx_id": F.lit(None).cast("string"),
+        "deleted": _text(payload["__deleted"]) == "true",
+        "before": F.when(op == "d", row),
+        "after": F.when(~F.coalesce(op == "d", F.lit(False)), row),
+    }
+
+
+#: What an event holds besides its row images, with the same types for every table.
+_COMMON = ("cdc_op", "cdc_ts_ms", "src_ts_ms", "src_db", "src_schema", "src_table", "src_lsn", "src_tx_id", "tx_id", "deleted")
+_COORDINATES = ("topic", "partition", "offset", "kafka_ts", "raw_value", "record_key", "is_tombstone")
+
+
+def _event(parsed: Column, spec: TableSpec) -> dict[str, Column]:
+    """An event's fields from what `read_object` gives.
+
+    `_row` is the image that carries the key, as a struct that is never null: Spark reads a
+    field of it without building the whole. `_no_row` tells whether the image is missing.
     """
-    pl = F.col("_parsed.r.payload")
-    row = _row(pl, spec)
-    op = _scalar(pl["__op"], "string")
-    committed = _scalar(pl["__source_ts_ms"], "bigint")
-    return _parsed(records, spec).select(
-        "topic",
-        "partition",
-        "offset",
-        "kafka_ts",
-        "raw_value",
-        "record_key",
-        "is_tombstone",
-        op.alias("cdc_op"),
-        committed.alias("cdc_ts_ms"),
-        committed.alias("src_ts_ms"),
-        F.lit(None).cast("string").alias("src_db"),
-        F.lit(None).cast("string").alias("src_schema"),
-        _scalar(pl["__table"], "string").alias("src_table"),
-        _scalar(pl["__lsn"], "bigint").alias("src_lsn"),
-        F.lit(None).cast("bigint").alias("src_tx_id"),
-        F.lit(None).cast("string").alias("tx_id"),
-        (_scalar(pl["__deleted"], "string") == "true").alias("deleted"),
-        F.when(op == "d", row).alias("before"),
-        F.when(~F.coalesce(op == "d", F.lit(False)), row).alias("after"),
-        *_tests([pl], spec),
-    )
+    found = F.get(parsed["list"], F.lit(1))
+    payload, flat = found["payload"], spec.wire_format == FLAT
+    fields = (_flat if flat else _envelope)(payload, spec)
+    images = [payload] if flat else [payload["before"], payload["after"]]
+    wrong = found.isNull() | parsed[CORRUPT_COLUMN].isNotNull()
+    for img in images:
+        for f in spec.text_fields:
+            wrong |= ~F.coalesce(F.schema_of_variant(img[f]).isin("STRING", "VOID"), F.lit(True))
+    fields["_op"] = payload["__op"] if flat else payload["op"]
+    is_delete = fields["_op"] == "d"
+    rows = [_row(img, spec) for img in images]
+    fields["_row"] = F.struct(*[F.when(is_delete, rows[0][f]).otherwise(rows[-1][f]).alias(f) for f in spec.row_fields])
+    fields["_no_row"] = F.when(is_delete, images[0].isNull()).otherwise(images[-1].isNull())
+    fields["_malformed"] = ~F.col("is_tombstone") & wrong
+    fields["_not_json"] = found.isNull()
+    fields["_no_payload"] = payload.isNull()
+    return fields
 
 
 def parse_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Parse records in the wire format the spec declares."""
-    if spec.wire_format == FLAT:
-        return parse_flat(records, spec)
-    return parse_envelopes(records, spec)
+    """Decode change records against a table spec, in the wire format it declares, into one event per record.
+
+    Absent fields and fields of the wrong JSON type are null while the rest of the record
+    still parses; a tombstone or a value that is not one JSON object gives null fields. Flat
+    records (row fields plus `__op`, `__lsn`, ... under payload) get their images rebuilt: a
+    delete's row goes to `before`, any other change's to `after`.
+    """
+    parsed = read_object(_decoded(records), F.col("_text"), spec.record_schema, "_parsed")
+    return parsed.select(*_COORDINATES, *[c.alias(name) for name, c in _event(F.col("_parsed"), spec).items()])
+
+
+def parse_mixed(
+    records: DataFrame,
+    specs: Mapping[str, TableSpec],
+    route: Column | None = None,
+    strict: bool = True,
+    keep: Iterable[str] = (),
+) -> DataFrame:
+    """Events of many tables from one pass over their records, without row images.
+
+    `route`, by default the topic, picks each record's spec. `failure_reason` is what
+    `classify` gives with that spec. Key columns that all the tables have are there too; they
+    come from the image that carries the key. A record that no spec is for has null fields.
+    """
+    coordinates = [*_COORDINATES, *keep]
+    parsed = _decoded(records, keep).withColumn("_route", F.col("topic") if route is None else route)
+    shared = [f.name for f in next(iter(specs.values())).key_fields if all(f in s.key_fields for s in specs.values())]
+    events = []
+    for i, (name, spec) in enumerate(specs.items()):
+        own = F.col("_route") == name
+        parsed = read_object(parsed, F.when(own, F.col("_text")), spec.record_schema, f"_parsed_{i}")
+        fields = _event(F.col(f"_parsed_{i}"), spec)
+        found = {c: fields[c] for c in _COMMON} | {k: fields["_row"][k] for k in shared}
+        found["failure_reason"] = failure_reason(spec.keys, strict, fields.get)
+        events.append((own, found))
 
+    def chosen(field: str) -> Column:
+        return F.coalesce(*[F.when(own, found[field]) for own, found in events]).alias(field)
 
-def image() -> Column:
-    """The row image that carries the key: `before` for deletes, `after` otherwise."""
-    return F.when(F.col("cdc_op") == "d", F.col("before")).otherwise(F.col("after"))
+    return parsed.select(*coordinates, *[chosen(c) for c in (*_COMMON, *shared, "failure_reason")])
 
 
-def failure_reason(keys: tuple[str, ...] | list[str], strict: bool = True) -> Column:
+def failure_reason(keys: Iterable[str], strict: bool = True, field: Callable[[str], Column] = F.col) -> Column:
     """First failing test, or null for a change that can be applied.
 
     With `strict`, a declared field of the wrong JSON type makes the record malformed
     (it cannot be applied faithfully).  Without it only the structure is tested: JSON
     object with an object payload, a known op, the image and its key, which is enough
-    to attribute a change to a key.
+    to attribute a change to a key. `field` finds an event's field by name.
     """
-    img = image()
     key_null = F.lit(False)
     for k in keys:
-        key_null = key_null | img[k].isNull()
-    op = F.col("cdc_op")
-    malformed = F.col("_malformed") if strict else (~F.col("is_tombstone") & F.col("_not_json"))
+        key_null = key_null | field("_row")[k].isNull()
+    op = field("_op")
+    malformed = field("_malformed") if strict else (~F.col("is_tombstone") & field("_not_json"))
     return (
         F.when(F.col("is_tombstone"), F.lit(TOMBSTONE))
         .when(malformed, F.lit(MALFORMED))
-        .when(F.col("_no_payload") | op.isNull() | ~op.isin(*CHANGE_OPS), F.lit(UNKNOWN_OP))
-        .when(img.isNull(), F.lit(MISSING_IMAGE))
+        .when(field("_no_payload") | op.isNull() | ~op.isin(*CHANGE_OPS), F.lit(UNKNOWN_OP))
+        .when(field("_no_row"), F.lit(MISSING_IMAGE))
         .when(key_null, F.lit(NULL_KEY))
     )
 
@@ -218,12 +271,9 @@ def classify(events: DataFrame, spec: TableSpec, strict: bool = True) -> DataFra
 
 def valid_changes(events: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
     """Applicable changes only, with the key columns lifted out of the image."""
-    img = image()
     return (
-        classify(events, spec, strict)
-        .filter(F.col("failure_reason").isNull())
-        .select("*", *[img[k].alias(k) for k in spec.keys])
-        .drop("failure_reason")
+        events.filter(failure_reason(spec.keys, strict).isNull())
+        .select("*", *[F.col("_row")[k].alias(k) for k in spec.keys])
     )
 
 

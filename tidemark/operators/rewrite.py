@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions import decode_utf8
-from tidemark.operators.parse import CHANGE_OPS, UPSERT_OPS, parse_changes, upserts
+from tidemark.operators.parse import CHANGE_OPS, UPSERT_OPS, parse_changes, read_fields, upserts
 from tidemark.spec import TableSpec
 
 
@@ -22,30 +20,8 @@ def include_tables(records: DataFrame, allow: list[str]) -> DataFrame:
     Only the source block is parsed (a two-field schema), so the test costs little more
     than reading the value.
     """
-    schema = T.StructType(
-        [
-            T.StructField(
-                "payload",
-                T.StructType(
-                    [
-                        T.StructField(
-                            "source",
-                            T.StructType(
-                                [T.StructField("schema", T.StringType()), T.StructField("table", T.StringType())]
-                            ),
-                        )
-                    ]
-                ),
-            )
-        ]
-    )
-    parsed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.explode(F.array(F.from_json(decode_utf8("value"), schema))).alias("_p"),
-    )
-    src = F.col("_p.payload.source")
+    parsed = read_fields(records, "payload STRUCT<source: STRUCT<schema: STRING, table: STRING>>")
+    src = F.col("p.payload.source")
     return parsed.select(
         "topic", "partition", "offset", src["schema"].alias("src_schema"), src["table"].alias("src_table")
     ).filter(F.concat(F.col("src_schema"), F.lit("."), F.col("src_table")).isin(allow))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import audit_stamp, event_time
-from tidemark.operators.parse import UPSERT_OPS, deletes, image, upserts, valid_changes
+from tidemark.operators.parse import UPSERT_OPS, deletes, upserts, valid_changes
 from tidemark.spec import TableSpec
 
 # Public lineage columns of a current-state row, in order.
@@ -50,10 +50,9 @@ def change_candidates(changes: DataFrame, spec: TableSpec, processed_at: Column
     later; markers are hidden from the public view.
     """
     stamp = processed_at if processed_at is not None else audit_stamp()
-    img = image()
     return changes.select(
         *[F.col(k) for k in spec.keys],
-        *[img[f].alias(f) for f in _value_fields(spec)],
+        *[F.col("_row")[f].alias(f) for f in _value_fields(spec)],
         event_time("cdc_ts_ms").alias("_cdc_event_time"),
         F.col("cdc_op").alias("_cdc_op"),
         F.col("src_lsn").alias("_cdc_lsn"),
@@ -269,14 +268,13 @@ def batch_counts(events: DataFrame, spec: TableSpec) -> DataFrame:
     Two-level aggregation: keys are first grouped per kind (one shuffle, no hot key
     because partial aggregation runs first), then counted in a single-row aggregate.
     """
-    key = spec.keys[0]
     kind = (
-        F.when(F.col("cdc_op").isin("c", "u", "r") & F.col("after").isNotNull(), F.lit("upsert"))
+        F.when(F.col("cdc_op").isin(*UPSERT_OPS) & F.col("after").isNotNull(), F.lit("upsert"))
         .when((F.col("cdc_op") == "d") & F.col("before").isNotNull(), F.lit("delete"))
         .otherwise(F.lit("other"))
     )
-    k = F.when(kind == "upsert", F.col("after")[key]).when(kind == "delete", F.col("before")[key])
-    per_key = events.select(kind.alias("kind"), k.alias("k")).groupBy("kind", "k").agg(F.count(F.lit(1)).alias("n"))
+    key = F.when(kind != "other", F.struct(*[F.col("_row")[k] for k in spec.keys]))
+    per_key = events.select(kind.alias("kind"), key.alias("key")).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("events"),
         F.count(F.when(F.col("kind") == "upsert", F.lit(1))).alias("upserts"),

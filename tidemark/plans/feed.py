@@ -14,7 +14,7 @@ from tidemark.functions import parse_decimal, topic_name as make_topic
 from tidemark.operators import records as rec
 from tidemark.operators import rewrite as rw
 from tidemark.operators import state as st
-from tidemark.operators.parse import deletes, parse_changes, upserts
+from tidemark.operators.parse import deletes, parse_changes, parse_mixed, upserts
 from tidemark.plans.context import UTC, Shop
 from tidemark.sources import snapshot_to_changes as to_snapshot
 
@@ -142,11 +142,10 @@ def event_time(spark: SparkSession, root: str) -> DataFrame:
 def op_label(spark: SparkSession, root: str) -> DataFrame:
     """Operation codes of orders and customers records with their labels."""
     shop = Shop(spark, root)
-    parts = []
-    for table in ("orders", "customers"):
-        events = parse_changes(rec.drop_tombstones(shop.records(table)), shop.spec(table))
-        parts.append(events.select("topic", "partition", "offset", "cdc_op", label_op("cdc_op").alias("op_label")))
-    return parts[0].unionByName(parts[1])
+    tables = ["orders", "customers"]
+    specs = {shop.topic(t): shop.spec(t).keys_only() for t in tables}
+    events = parse_mixed(rec.drop_tombstones(shop.records_of(tables)), specs)
+    return events.select("topic", "partition", "offset", "cdc_op", label_op("cdc_op").alias("op_label"))
 
 
 def date_partitions(spark: SparkSession, root: str) -> DataFrame:

@@ -202,7 +202,7 @@ def snapshot_candidates(export: DataFrame, spec: TableSpec) -> DataFrame:
     """State candidates for a bulk export: snapshot events timed by each row's `updated_at`."""
     events = snapshot_to_changes(export, spec, lsn=None).withColumn(
         "cdc_ts_ms", F.col("after.updated_at")
-    ).withColumn("offset", F.lit(None).cast("bigint"))
+    ).withColumns({"offset": F.lit(None).cast("bigint"), "_row": F.col("after")})
     return st.change_candidates(events, spec)
 
 

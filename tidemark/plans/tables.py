@@ -124,7 +124,9 @@ def replication_job(spark: SparkSession, root: str, archive_format: str = "parqu
     failed = read_json_log(spark, running.dead_letters, QUARANTINE_SCHEMA)
     topics = {state.spec.topic(shop.server): name for name, state in running.states.items()}
     table = F.element_at(F.create_map(*[F.lit(x) for pair in topics.items() for x in pair]), F.col("topic"))
-    sinks = [failed.select(table.alias("table_name"), F.lit("quarantined").alias("sink"))]
+    # A table without records has its row too.
+    subscribed = spark.createDataFrame([(name, None) for name in running.states], "table_name string, sink string")
+    sinks = [subscribed, failed.select(table, F.lit("quarantined"))]
     for name, state in running.states.items():
         archive = read_archive(spark, running.archives[name], archive_format)
         sinks.append(archive.select(F.lit(name), F.lit("archived")))

@@ -31,8 +31,9 @@ TRANSPORT_SCHEMA = T.StructType(
 )
 
 # What a record carries next to its row images, or next to its row fields when it is flat.
-ENVELOPE_METADATA = ("source", "op", "ts_ms", "transaction")
-FLAT_METADATA = ("__op", "__table", "__lsn", "__source_ts_ms", "__deleted")
+# Any JSON type can be read into these, so that only row fields can be of a wrong one.
+ENVELOPE_METADATA = {"source": T.VariantType(), "op": T.StringType(), "ts_ms": T.VariantType(), "transaction": T.VariantType()}
+FLAT_METADATA = {"__op": T.StringType()} | dict.fromkeys(("__table", "__lsn", "__source_ts_ms", "__deleted"), T.VariantType())
 
 ENVELOPE = "envelope"
 FLAT = "flat"
@@ -43,16 +44,6 @@ def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-def wire_row(row_schema: T.StructType) -> T.StructType:
-    """A row as it is parsed: text fields keep their JSON type, which a STRING field would hide."""
-    return T.StructType(
-        [
-            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-            for f in row_schema.fields
-        ]
-    )
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """One captured source table: its row schema, key columns and wire format."""
@@ -77,21 +68,17 @@ class TableSpec:
         return [f.name for f in self.row_schema.fields if isinstance(f.dataType, T.StringType)]
 
     @property
-    def wire_schema(self) -> T.StructType:
-        """Schema of `{"r": record, "end": true}`; text after a record is a syntax error or hides the end.
+    def key_fields(self) -> list[T.StructField]:
+        return [f for f in self.row_schema.fields if f.name in self.keys]
 
-        Metadata fields may have any JSON type, so that only row fields can be of a wrong one.
-        """
-        row = wire_row(self.row_schema)
-        if self.wire_format == FLAT:
-            images, metadata = row.fields, FLAT_METADATA
-        else:
-            images, metadata = [T.StructField("before", row), T.StructField("after", row)], ENVELOPE_METADATA
-        payload = T.StructType([*images, *[T.StructField(m, T.VariantType()) for m in metadata]])
-        record = T.StructType([T.StructField("payload", payload)])
-        return T.StructType(
-            [T.StructField("r", record), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
-        )
+    @property
+    def record_schema(self) -> T.StructType:
+        """Schema of a record's JSON object; text is a VARIANT there, which keeps its JSON type."""
+        row = [T.StructField(f.name, T.VariantType() if f.name in self.text_fields else f.dataType) for f in self.row_schema.fields]
+        flat = self.wire_format == FLAT
+        images = row if flat else [T.StructField(image, T.StructType(row)) for image in ("before", "after")]
+        metadata = FLAT_METADATA if flat else ENVELOPE_METADATA
+        return T.StructType([T.StructField("payload", T.StructType([*images, *[T.StructField(*m) for m in metadata.items()]]))])
 
     def keys_only(self) -> "TableSpec":
         """The same table with only its key columns declared.
@@ -99,8 +86,7 @@ class TableSpec:
         Enough to tell whether a record is a change of some key (JSON object, object
         payload, known op, image with an integer key) while parsing as little as possible.
         """
-        keys = T.StructType([f for f in self.row_schema.fields if f.name in self.keys])
-        return replace(self, row_schema=keys)
+        return replace(self, row_schema=T.StructType(self.key_fields))
 
     @staticmethod
     def from_ddl(name: str, ddl: str, **kwargs) -> "TableSpec":

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.parse import archive_rows, classify, null_value_dead_letters, parse_changes, quarantine_rows
+from tidemark.operators.parse import archive_rows, null_value_dead_letters, parse_changes, parse_mixed, quarantine_rows
 from tidemark.operators.records import drop_tombstones, on_topic
 from tidemark.operators.state import batch_counts
 from tidemark.spec import TableSpec
@@ -92,15 +92,8 @@ def start_dead_letters(
 
 
 def quarantined(records: DataFrame, topics: Mapping[str, TableSpec]) -> DataFrame:
-    """Records of the given topics that fail a test, each parsed with its own table's spec."""
-    parts = []
-    for topic, spec in topics.items():
-        classified = classify(parse_changes(on_topic(records, topic), spec), spec)
-        parts.append(quarantine_rows(classified))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Records of the given topics that fail a test, each parsed with its own table's spec, in one pass."""
+    return quarantine_rows(parse_mixed(on_topic(records, topics), topics))
 
 
 def start_quarantine(
@@ -148,7 +141,7 @@ def start_current_state(
         events = parse_changes(batch, spec)
         if log_counts:
             events = events.persist()
-            counts = batch_counts(events, spec).first()
+            counts = batch_counts(events.filter("not is_tombstone"), spec).first()
             log.info("%s batch %d: %d events, %d upserts, %d delete keys", spec.name, batch_id, *counts)
         try:
             touched = state.apply(events)

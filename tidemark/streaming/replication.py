@@ -2,7 +2,7 @@
 
 One quarantine query for all subscribed topics, plus an archive query and a
 current-state query per table.  Each query asks the source only for the topics it
-needs.  The quarantine query reads its source once for each table, the others once.
+needs, and reads its source once.
 """
 
 from __future__ import annotations
