@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
 from tidemark.llm.decontaminate import find_benchmark_items
+from tidemark.llm.manifest import dataset_manifest, fold, leaf_digest, proof_digest
 from tidemark.llm.mix import longer_texts, mix_sources
 from tidemark.llm.passages import remove_repeated_passages
 from tidemark.llm.quality import rate_quality
+from tidemark.llm.search import search_documents
 from tidemark.llm.secrets import KINDS, find_secrets, scan_unseen, spans_of, spans_text
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.tokens import token_index, write_tokens
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
 from tidemark.llm.urls import ALLOW, BLOCK, judge_urls
+from tidemark.llm.vectors import near_duplicate_vectors
 from tidemark.streaming.workspace import new_run_folder
 
 #: One document in so many is kept from training, to measure the classifier on.
@@ -94,3 +97,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near-duplicates."""
     found = near_duplicates(documents(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return search_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest, and whether its proof holds after one in seven got another n_chars."""
+    docs = documents(spark, data_dir)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, leaf_digest({"n_chars": F.col("n_chars") + 1}))
+    manifest = dataset_manifest(docs.withColumn("changed", changed), carry=["changed"])
+    checked = manifest.withColumn("folded_root", fold(F.coalesce("changed", "leaf")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates and the first vector of its group."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
