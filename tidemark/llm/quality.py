@@ -1,8 +1,8 @@
 """Quality rules that tell prose from junk by how well it compresses.
 
 Repetitive text compresses far better than prose, random strings far worse. How well
-prose compresses depends on its length, so each length has its own band of ratios. The
-whole text shows repetition across a document; fixed chunks show a stretch of junk
+prose compresses depends on its length and on the language and subject of a collection, so
+each class of lengths has its own band of ratios, set from the collection itself. The whole text shows repetition across a document; fixed chunks show a stretch of junk
 that a long document would hide.
 """
 
@@ -28,32 +28,21 @@ class Band(NamedTuple):
     most: float
 
 
-#: The least and greatest ratio of known good prose in each class of lengths, widened by 0.1
-#: below and 0.03 above. Repetition and lists lie close above prose, random strings far below.
-#: Classes below 256 bytes are set from pieces of such texts. From 16 KB on few texts are
-#: known, so the band is wider there, and from 64 KB on it follows the rise of the ratios.
-BANDS = (
-    Band(64, 0.0, 1.07),
-    Band(96, 0.77, 1.36),
-    Band(128, 0.91, 1.48),
-    Band(181, 1.0, 1.57),
-    Band(256, 1.15, 1.66),
-    Band(362, 1.27, 1.63),
-    Band(512, 1.31, 1.85),
-    Band(724, 1.37, 1.91),
-    Band(1_024, 1.55, 2.01),
-    Band(1_448, 1.62, 2.07),
-    Band(2_048, 1.74, 2.13),
-    Band(2_896, 1.82, 2.19),
-    Band(4_096, 1.94, 2.24),
-    Band(5_793, 2.02, 2.31),
-    Band(8_192, 2.05, 2.38),
-    Band(11_585, 2.12, 2.41),
-    Band(16_384, 2.16, 2.44),
-    Band(65_536, 2.2, 2.5),
-    Band(262_144, 2.2, 2.7),
-    Band(float("inf"), 2.2, 3.0),
+#: Limits that hold for prose of any kind; only repetition and random strings lie outside.
+PROSE_BANDS = (
+    Band(64, 0.0, 1.5),
+    Band(256, 0.7, 2.2),
+    Band(1_024, 1.1, 2.6),
+    Band(4_096, 1.4, 3.2),
+    Band(65_536, 1.6, 4.0),
+    Band(float("inf"), 1.6, 5.0),
 )
+#: Upper ends of the length classes that a collection's own bands have.
+CLASSES = (64, 96, 128, 181, 256, 362, 512, 724, 1_024, 1_448, 2_048, 2_896, 4_096, 5_793, 8_192, 11_585, 16_384, 65_536, 262_144, float("inf"))
+#: Different texts that a class needs for a band of its own.
+MIN_TEXTS = 30
+#: A band reaches so many times the distance between the quartiles beyond them; that distance counts as 0.05 at least.
+REACH, LEAST_DISTANCE = 2.0, 0.05
 CHUNK_BYTES = 4_096
 #: The share of a text's bytes that may lie in chunks outside their band.
 MAX_BAD_CHUNKS = 0.25
@@ -139,7 +128,35 @@ def _in_band(ratio: Column, size: Column, bands) -> Column:
     return inside
 
 
-def rate_quality(text: Column, bands=BANDS) -> Column:
+def _base_failed(m: Column) -> Column:
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+
+
+def fit_bands(docs: DataFrame) -> tuple[Band, ...]:
+    """Bands for the texts of `docs`, from the quartiles of their ratios in each class of lengths.
+
+    Most texts of a collection have to be prose. Those that fail the base rules don't count,
+    and copies count once. Classes with few texts get the limits of `PROSE_BANDS`.
+    """
+    size = F.octet_length("text")
+    place = sum(((size >= c).cast("int") for c in CLASSES[:-1]), F.lit(0))
+    ratios = docs.select(place.alias("place"), size.alias("size"), _measure("text").alias("m")).filter(~_base_failed(F.col("m")))
+    quartiles = F.percentile_approx("ratio", [0.25, 0.75], 10_000).alias("q")
+    rows = ratios.select("place", "size", "m.ratio").distinct().groupBy("place").agg(quartiles, F.count("*").alias("n")).collect()
+    fitted = {r.place: r.q for r in rows if r.n >= MIN_TEXTS}
+    bands = []
+    for i, below in enumerate(CLASSES):
+        general = next(b for b in PROSE_BANDS if below <= b.below)
+        if i in fitted:
+            low, high = fitted[i]
+            reach = REACH * max(high - low, LEAST_DISTANCE)
+            bands.append(Band(below, low - reach, high + reach))
+        else:
+            bands.append(general._replace(below=below))
+    return tuple(bands)
+
+
+def rate_quality(text: Column, bands=PROSE_BANDS) -> Column:
     """A struct that rates a text.
 
     Its counts are n_words, word_chars (code points in words), n_symbols, n_dup_lines
@@ -155,7 +172,7 @@ def rate_quality(text: Column, bands=BANDS) -> Column:
 
     def judge(m: Column) -> Column:
         size = F.coalesce(F.octet_length(text), F.lit(0))
-        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        failed = _base_failed(m)
 
         def bad_bytes(ratio: Column, i: Column) -> Column:
             length = F.least(F.lit(CHUNK_BYTES), size - i * CHUNK_BYTES)
@@ -169,6 +186,6 @@ def rate_quality(text: Column, bands=BANDS) -> Column:
     return F.transform(F.array(_measure(text)), judge)[0]
 
 
-def keep_good(docs: DataFrame, bands=BANDS) -> DataFrame:
-    """The documents whose text `rate_quality` keeps, with all their columns."""
-    return docs.filter(rate_quality(F.col("text"), bands)["kept"])
+def keep_good(docs: DataFrame, bands=None) -> DataFrame:
+    """The documents whose text `rate_quality` keeps, with all their columns; by default with bands fitted to `docs`."""
+    return docs.filter(rate_quality(F.col("text"), bands or fit_bands(docs))["kept"])

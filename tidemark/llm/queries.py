@@ -16,7 +16,7 @@ from tidemark.llm.decontaminate import find_benchmark_items
 from tidemark.llm.manifest import dataset_manifest, fold, leaf_digest, proof_digest
 from tidemark.llm.mix import longer_texts, mix_sources
 from tidemark.llm.passages import remove_repeated_passages
-from tidemark.llm.quality import rate_quality
+from tidemark.llm.quality import fit_bands, rate_quality
 from tidemark.llm.search import search_documents
 from tidemark.llm.secrets import KINDS, find_secrets, scan_unseen, spans_of, spans_text
 from tidemark.llm.simhash import near_duplicates
@@ -75,7 +75,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules count in each document, and whether they keep it."""
-    rated = documents(spark, data_dir).select("doc_id", rate_quality(F.col("text")).alias("quality"))
+    docs = documents(spark, data_dir)
+    rated = docs.select("doc_id", rate_quality(F.col("text"), fit_bands(docs)).alias("quality"))
     return rated.select("doc_id", "quality.*").drop("chunk_ratios")
 
 

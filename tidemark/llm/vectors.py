@@ -22,7 +22,7 @@ from tidemark.llm.smallworld import SmallWorld
 
 MIN_COSINE = 0.9
 #: Vectors of a shard, about. A pair of shards is one row, which a task holds in memory.
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
 #: Width of the first beam, and how many queries of a shard are compared with all vectors to audit it.
 BEAM_WIDTH = 32
 AUDITED = 256
@@ -76,6 +76,16 @@ def local_components(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, cols
 
 
+def _sums(hits: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many copies each row and each column is linked with."""
+    of_rows, of_cols = np.zeros(len(rows), np.int64), np.zeros(len(cols), np.int64)
+    for i in range(0, len(rows), 1024):
+        row, col = np.nonzero(hits[i : i + 1024])
+        np.add.at(of_rows, row + i, cols[col])
+        np.add.at(of_cols, col, rows[row + i])
+    return of_rows, of_cols
+
+
 _SHARD = "dim int, shard int, nodes binary, copies binary, vectors binary, levels array<binary>"
 
 
@@ -111,7 +121,7 @@ def _compare(least: float):
                     hits |= hits.T
                     np.fill_diagonal(hits, False)
                 found = local_components(hits)
-                links = [hits @ copies[1], hits.T @ copies[0]]
+                links = _sums(hits, *copies)
                 for side in range(1 if same else 2):
                     own = np.flatnonzero(found[side] >= 0)
                     yield pa.RecordBatch.from_arrays(
