@@ -288,7 +288,10 @@ def deletes(events: DataFrame) -> DataFrame:
 
 
 def archive_rows(events: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Archive view of events: both images dropped, times and labels added, UTC date parts."""
+    """Archive view of events: both images dropped, times and labels added, UTC date parts.
+
+    The message key stays, as it tells whose record a damaged value is.
+    """
     stamp = processed_at if processed_at is not None else audit_stamp()
     return events.select(
         "topic",
@@ -308,6 +311,7 @@ def archive_rows(events: DataFrame, processed_at: Column | None = None) -> DataF
         op_label("cdc_op").alias("op_label"),
         stamp.alias("processed_at"),
         *date_parts("cdc_ts_ms"),
+        "record_key",
     )
 
 

@@ -132,6 +132,28 @@ SELECT {_CUSTOMER_COLS}, make_timestamp(ts_ms * 1000) AS _cdc_event_time, op AS
 FROM ({_latest_state(f"SELECT *, 1 AS prio FROM ({VALID_CUSTOMERS_CHANGES}) AS c", CUSTOMERS_FIELDS, "ts_ms,")}) AS s
 """
 
+# The customers archive without what it holds about customers whose latest change is a delete.
+ERASE_DELETED_CUSTOMERS_SQL = f"""
+WITH deleted AS (
+    SELECT id FROM (
+        SELECT id, op, ROW_NUMBER() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, off DESC) AS rn
+        FROM ({VALID_CUSTOMERS_CHANGES}) AS c
+    ) AS ranked WHERE rn = 1 AND op = 'd'
+), archived AS (
+    SELECT "partition", "offset", "timestamp" AS kafka_ts, try(decode(value)) AS text, try(decode("key")) AS key_text
+    FROM change_feed WHERE topic = '{CUSTOMERS_TOPIC}' AND value IS NOT NULL
+), named AS (
+    SELECT *,
+        CASE WHEN json_valid(key_text) THEN {_value('key_text', '$.id', 'int')} END IN (SELECT id FROM deleted) AS by_key,
+        CASE WHEN json_valid(text) THEN {_value('text', '$.payload.before.id', 'int')} END IN (SELECT id FROM deleted) AS by_before,
+        CASE WHEN json_valid(text) THEN {_value('text', '$.payload.after.id', 'int')} END IN (SELECT id FROM deleted) AS by_after
+    FROM archived
+), marked AS (
+    SELECT *, COALESCE(by_key, FALSE) OR COALESCE(by_before, FALSE) OR COALESCE(by_after, FALSE) AS erased FROM named
+)
+SELECT "partition", "offset", kafka_ts, CASE WHEN NOT erased THEN text END AS raw_value, erased FROM marked
+"""
+
 _STORED_CANDIDATES = f"""
 SELECT NULL::BIGINT AS part, NULL::BIGINT AS off, _cdc_op AS op, _cdc_lsn AS lsn,
        NULL::BIGINT AS ts_ms, NULL::BIGINT AS src_ts_ms, {_ORDER_COLS},
@@ -894,6 +916,7 @@ ORACLES: dict[str, str] = {
     "orders_enriched": ORDERS_ENRICHED_SQL,
     "state_diff_between_runs": STATE_DIFF_SQL,
     "compact_orders_state": COMPACT_ORDERS_STATE_SQL,
+    "erase_deleted_customers": ERASE_DELETED_CUSTOMERS_SQL,
     "preview_table": PREVIEW_TABLE_SQL,
     "stale_state_rows": STALE_STATE_ROWS_SQL,
     "hot_keys": HOT_KEYS_SQL,

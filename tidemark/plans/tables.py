@@ -8,16 +8,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import job
 from tidemark.operators import state as st
+from tidemark.operators.erase import erase_rows
 from tidemark.operators.ordering import following
 from tidemark.operators.parse import valid_changes
 from tidemark.operators.records import dedupe_positions
 from tidemark.plans.context import UTC, Shop
-from tidemark.plans.streams import QUARANTINE_SCHEMA, snapshot_candidates
-from tidemark.streaming.jobs import await_all, read_archive, read_json_log
-from tidemark.streaming.workspace import new_run_folder
+from tidemark.plans.streams import QUARANTINE_SCHEMA, feed_stream_path, snapshot_candidates
+from tidemark.sources import stream_records
+from tidemark.streaming.jobs import (
+    ARCHIVE_SCHEMA,
+    BACKFILL,
+    await_all,
+    read_archive,
+    read_json_log,
+    start_archive,
+    start_current_state,
+)
+from tidemark.streaming.state_table import StateTable
+from tidemark.streaming.workspace import new_run_folder, remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +121,30 @@ def compact_orders_state(spark: SparkSession, root: str, as_of: dt.datetime = CO
     return compacted
 
 
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Archive customers' changes, then rewrite the archive without the values of deleted customers.
+
+    The rewritten archive is complete before the first one is removed, so a job that stops
+    halfway leaves one that can be read.
+    """
+    shop = Shop(spark, root)
+    spec = shop.spec("customers")
+    run = new_run_folder(spark, "customers_erased")
+    state = StateTable(spark, f"{run}/current/customers", spec, shop.state_buckets)
+    first, clean = f"{run}/raw/customers", f"{run}/erased/customers"
+    records = stream_records(spark, feed_stream_path(shop))
+    archiving = start_archive(records, spec, first, f"{run}/checkpoints/archive", BACKFILL, shop.server)
+    await_all(spark, [archiving, start_current_state(records, state, f"{run}/checkpoints/state", BACKFILL, shop.server)])
+    winners = state.stored()
+    if winners is None:
+        winners = spark.createDataFrame([], T.StructType([*spec.key_fields, T.StructField("_cdc_op", T.StringType())]))
+    erased = erase_rows(read_archive(spark, first), winners.filter(F.col("_cdc_op") == "d"), spec)
+    erased.write.partitionBy("year", "month", "day").parquet(clean)
+    remove_own_folder(spark, first)
+    schema = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("erased", T.BooleanType())])
+    return spark.read.schema(schema).parquet(clean).select("partition", "offset", "kafka_ts", "raw_value", "erased")
+
+
 def replication_job(spark: SparkSession, root: str, archive_format: str = "parquet") -> DataFrame:
     """Run the submitted job over both parts of the feed; count what reached each table's sinks."""
     shop = Shop(spark, root)

@@ -25,6 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has made below one of `new_run_folder`'s."""
+    if not path.startswith(f"{checkpoint_root(spark)}/tidemark/"):
+        raise ValueError(f"not made by a run of this library: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite each other."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
