@@ -25,7 +25,8 @@ def rule_trie(rules: Iterable[tuple[str, str]]) -> dict:
     """The trie of (verdict, rule) pairs; a rule is a host, a slash and the rest of a path.
 
     Below the labels of a rule's host, `_PATHS` leads to the path's whole segments. The
-    last, perhaps cut segment is a key of that node's table under the empty tuple.
+    last, perhaps cut segments are in that node's tables under the empty tuple, one for
+    each length, so that a url's segment is only cut where some rule ends.
     """
     trie: dict = {}
     for verdict, rule in rules:
@@ -38,7 +39,7 @@ def rule_trie(rules: Iterable[tuple[str, str]]) -> dict:
         node = node.setdefault(_PATHS, {})
         for segment in segments[:-1]:
             node = node.setdefault(segment, {})
-        node.setdefault((), {})[segments[-1]] = (rule, verdict)
+        node.setdefault((), {}).setdefault(len(segments[-1]), {})[segments[-1]] = (rule, verdict)
     return trie
 
 
@@ -46,7 +47,7 @@ def _longest_path(node: dict, path: str) -> tuple[str, str] | None:
     best = None
     for segment in path.split("/")[1:]:
         ends = node.get((), {})
-        best = next((ends[segment[:n]] for n in range(len(segment), -1, -1) if segment[:n] in ends), best)
+        best = next((ends[n][segment[:n]] for n in sorted(ends, reverse=True) if segment[:n] in ends[n]), best)
         node = node.get(segment)
         if node is None:
             break
