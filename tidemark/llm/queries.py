@@ -11,14 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import documents, stored
+from tidemark.llm.common import documents
 from tidemark.llm.decontaminate import find_benchmark_items
 from tidemark.llm.manifest import dataset_manifest, fold, leaf_digest, proof_digest
 from tidemark.llm.mix import longer_texts, mix_sources
 from tidemark.llm.passages import remove_repeated_passages
 from tidemark.llm.quality import fit_bands, rate_quality
 from tidemark.llm.search import search_documents
-from tidemark.llm.secrets import KINDS, find_secrets, scan_unseen, spans_of, spans_text
+from tidemark.llm.secrets import KINDS, find_secrets, spans_of, spans_text, update_ledger
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.tokens import token_index, write_tokens
 from tidemark.llm.toxicity import score_toxicity, train_toxicity
@@ -80,10 +80,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", "quality.*").drop("chunk_ratios")
 
 
-def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document, found by one scan of each different text."""
+def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """The credentials in each document, found by one scan of each different text.
+
+    With the folder of an earlier run's `ledger`, only texts that are new since are scanned.
+    """
     docs = documents(spark, data_dir)
-    found = find_secrets(docs, stored(scan_unseen(docs), "secret-ledger"))
+    found = find_secrets(docs, update_ledger(docs, ledger or new_run_folder(spark, "secret-ledger")))
     counts = [F.size(spans_of(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     written = spans_text(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(written, 256).alias("base_sha256"), written.alias("spans"))

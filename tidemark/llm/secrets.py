@@ -33,6 +33,8 @@ RULES_VERSION = hashlib.sha256(
 _SPANS = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 )
+#: What a ledger holds: the spans of each blob under each version of the rules.
+LEDGER = T.StructType([T.StructField("blob", T.StringType()), T.StructField("rules_version", T.StringType()), T.StructField("spans", _SPANS)])
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -76,6 +78,19 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     )
 
 
+def update_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """The ledger in the folder `path`, after a scan of those blobs of `docs` that it lacked.
+
+    The folder may be missing or empty at first. Only one job at a time may update a ledger. A
+    job that fails leaves it as it was, and the next one scans what is missing.
+    """
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(path)
+    ledger = spark.read.schema(LEDGER).parquet(path)
+    scan_unseen(docs, ledger).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def find_secrets(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     """(doc_id, spans) for every row of `docs`, from a ledger that covers its blobs.
 
