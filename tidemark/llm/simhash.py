@@ -5,6 +5,10 @@ when few bits differ. Fingerprints are split into six blocks. Up to three differ
 bits touch three blocks at most, so linked fingerprints agree in three others: each
 fingerprint goes into a bucket for every choice of three blocks, and only fingerprints
 that share a bucket are compared.
+
+A template can fill a bucket with any number of different fingerprints. Those of a large
+bucket aren't compared: each is noted at all points that one or two changed bits lead to, and
+whatever meets at a point is linked.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ MAX_DISTANCE = 3
 #: More blocks than bits may differ; the more are left over, the smaller the buckets.
 BLOCKS = 6
 SEED = 42
+#: Fingerprints that one task compares with each other, which takes seconds at most.
+BUCKET_ROWS = 32_768
 _PIECE = 65_536
 
 _LINKS = T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))
@@ -62,7 +68,7 @@ def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
         if not queue:
             queue, left = [left[0]], left[1:]
         of = queue.pop()
-        near = np.bitwise_count(left ^ of) <= distance
+        near = np.bitwise_count((left ^ of).view(np.uint64)) <= distance  # of signed numbers, it counts the absolute value's bits
         if near.any():
             found = left[near]
             links += [(int(of), int(x)) for x in found]
@@ -76,7 +82,35 @@ def _block_masks(blocks: int, distance: int) -> list[int]:
     bounds = [64 * i // blocks for i in range(blocks + 1)]
     masks = [(1 << b) - (1 << a) for a, b in zip(bounds, bounds[1:], strict=False)]
     chosen = [sum(c) for c in combinations(masks, blocks - distance)]
-    return [m - (1 << 64) if m >> 63 else m for m in chosen]
+    return [_signed(m) for m in chosen]
+
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _meeting_links(members: DataFrame, masks: list[int], distance: int) -> DataFrame:
+    """Links (a, b) that connect what is close among `members` (fingerprint, key), however many share a key.
+
+    Of two fingerprints that differ in `distance` bits, one reaches a point between them by
+    half of these bits, the other by the rest. So all that reach a point are close to any that
+    does by the smaller half. At a point no more can meet than there are ways to change so few bits.
+    """
+    inner = distance // 2
+    flips = [
+        (choice, _signed(sum(bits)), n <= inner)
+        for choice, mask in enumerate(masks)
+        for n in range(distance - inner + 1)
+        for bits in combinations([1 << b for b in range(64) if not mask >> b & 1], n)
+    ]
+    changes = members.sparkSession.createDataFrame(flips, "choice int, flip long, inner boolean")
+    return (
+        members.join(F.broadcast(changes), F.col("key.choice") == F.col("choice"))
+        .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
+        .agg(F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("a"), F.collect_set("fingerprint").alias("met"))
+        .filter("a IS NOT NULL AND size(met) > 1")
+        .select("a", F.explode("met").alias("b"))
+    )
 
 
 def near_duplicates(
@@ -119,18 +153,23 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int
     others = [c for c in docs.columns if c != "text"]
     printed = stored(docs.select(*others, fingerprints("text").alias("fingerprint")), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), *others)
-    distinct = printed.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-fingerprints")
+    masks = _block_masks(blocks, max_distance)
     keys = [
         F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("bits"))
-        for i, m in enumerate(_block_masks(blocks, max_distance))
+        for i, m in enumerate(masks)
     ]
+    keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    # Stored, so that Spark knows its size before it chooses how to join.
+    large = stored(keyed.groupBy("key").count().filter(F.col("count") > BUCKET_ROWS), "large-buckets")
     close = (
-        distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+        keyed.join(large, "key", "left_anti")
         .groupBy("key")
         .agg(F.collect_list("fingerprint").alias("bucket"))
         .filter(F.size("bucket") > 1)
         .select(F.explode(links("bucket")).alias("link"))
         .select("link.a", "link.b")
+        .union(_meeting_links(keyed.join(large, "key", "left_semi"), masks, max_distance))
     )
     members = connected_components(close)
     named = distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
