@@ -122,24 +122,31 @@ class _Query:
         self.n, self.total = n, total
         weight = {t: floor(1000 * log((2 * n + 2) / (2 * held + 1))) for t, held in holding.items()}
         self.items = [{t: c * weight[t] for t, c in Counter(terms(text)).items() if t in weight} for text in texts]
+        self.known = {t for own in self.items for t in own}
 
     def share(self, length):
         return 75 + (25 * length * self.n) // self.total
 
-    def score(self, item: int, counts: Counter, share: int) -> int:
-        return sum(w * term_score(counts[t], share) for t, w in self.items[item].items() if t in counts)
+    def scores(self, items: list[int], counts: Counter) -> list[int]:
+        share = self.share(counts.total())
+        held = {t: term_score(counts[t], share) for t in counts.keys() & self.known}
+        return [sum([w * held[t] for t, w in self.items[i].items() if t in held]) for i in items]
 
-    def bounds(self, row: dict) -> Iterator[tuple[int, np.ndarray]]:
-        """For each item, no less than the score of each document of an index row."""
+    def bounds(self, row: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each item and each document of an index row, a score that it can't exceed, and a likely one.
+
+        In a full signature many terms seem to be there by chance; the likely score leaves out as many.
+        """
         lengths, most = (np.frombuffer(row[c], np.int64) for c in ("lengths", "most"))
         slices = np.frombuffer(row["slices"], np.uint8).reshape(BITS, -1)
-        known = {t: i for i, t in enumerate({t for own in self.items for t in own})}
+        known = {t: i for i, t in enumerate(self.known)}
         if not known:
             return
         positions = _Positions()
         bits = np.array([positions[t] for t in known])
-        share, sums = self.share(lengths), np.zeros((len(self.items), len(lengths)))
-        lower = np.zeros(len(lengths))
+        share, (sums, likely) = self.share(lengths), np.zeros((2, len(self.items), len(lengths)))
+        chance = np.unpackbits(slices, axis=1, count=len(lengths)).mean(axis=0) ** 2
+        lower, least = np.zeros((2, len(lengths)))
         for level, times in enumerate(TIMES):
             # Up to the next name, a term occurs one time less than that stands for.
             often = np.minimum(most, TIMES[level + 1] - 1) if level + 1 < len(TIMES) else most
@@ -149,33 +156,35 @@ class _Query:
             for item, own in enumerate(self.items):
                 if own:
                     weights = np.fromiter(own.values(), np.float32, len(own))
-                    sums[item] += (weights @ held[[known[t] for t in own]]) * (upper - lower)
-            lower = upper
-        yield from enumerate(np.ceil(sums * (1 + 1e-5)))  # more than single precision loses
+                    weight = weights @ held[[known[t] for t in own]]
+                    sums[item] += weight * (upper - lower)
+                    likely[item] += np.maximum(weight - chance * weights.sum(), 0) * (term_score(times, share) - least)
+            lower, least = upper, term_score(times, share)
+        yield from zip(range(len(sums)), np.ceil(sums * (1 + 1e-5)), likely, strict=True)  # more than single precision loses
 
 
 def _candidates(index: DataFrame, query, hits: int, least: dict[int, int] | None = None) -> DataFrame:
-    """Documents that may score `least` or more for an item; without it, the `hits` highest bounds of each row."""
+    """Documents that may score `least` or more for an item; without it, the `hits` likeliest of each row."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
                 row = batch.slice(place, 1)
                 ids, texts = (row.column(c).flatten() for c in ("ids", "texts"))
-                for item, bound in query.value.bounds(row.drop_columns(["ids", "texts"]).to_pylist()[0]):
+                for item, bound, likely in query.value.bounds(row.drop_columns(["ids", "texts"]).to_pylist()[0]):
                     if least is None:
-                        chosen = np.argsort(-bound, kind="stable")[:hits]
-                        chosen = chosen[bound[chosen] > 0]
+                        chosen = np.argsort(-likely, kind="stable")[:hits]
+                        chosen = chosen[likely[chosen] > 0]
                     else:
                         chosen = np.flatnonzero(bound >= least.get(item, 1))
                     if len(chosen):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(chosen), item, np.int32)), ids.take(pa.array(chosen)), texts.take(pa.array(chosen)), pa.array(bound[chosen])],
-                            ["item", "doc_id", "text_hash", "bound"],
+                            [pa.array(np.full(len(chosen), item, np.int32)), ids.take(pa.array(chosen)), texts.take(pa.array(chosen)), pa.array(likely[chosen])],
+                            ["item", "doc_id", "text_hash", "likely"],
                         )
 
     id_type = index.schema["ids"].dataType.elementType.simpleString()
-    return index.mapInArrow(scan, f"item int, doc_id {id_type}, text_hash long, bound double")
+    return index.mapInArrow(scan, f"item int, doc_id {id_type}, text_hash long, likely double")
 
 
 def _scored(docs: DataFrame, candidates: DataFrame, query) -> DataFrame:
@@ -186,8 +195,7 @@ def _scored(docs: DataFrame, candidates: DataFrame, query) -> DataFrame:
         rows = []
         for text, own in zip(texts.to_pylist(), items.to_pylist(), strict=True):
             counts = Counter(terms(text))
-            share = query.value.share(counts.total())
-            rows.append([query.value.score(item, counts, share) for item in own])
+            rows.append(query.value.scores(own, counts))
         return pa.array(rows, pa.list_(pa.int64()))
 
     wanted = candidates.groupBy(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")).agg(F.collect_set("item").alias("items"))
@@ -220,10 +228,10 @@ def search_documents(docs: DataFrame, items: DataFrame, hits: int = HITS) -> Dat
         own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         n, total, holding = count_documents(docs, {t for r in own for t in terms(r.text)})
         query = docs.sparkSession.sparkContext.broadcast(_Query([r.text for r in own], n, total, holding))
-        bounds = Window.partitionBy("item").orderBy(F.desc("bound"), "doc_id")
+        likeliest = Window.partitionBy("item").orderBy(F.desc("likely"), "doc_id")
         scores = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         # At most `hits` documents an item, so these may go to every executor.
-        first = stored(_candidates(index, query, hits).withColumn("place", F.row_number().over(bounds)).filter(F.col("place") <= hits), "first-candidates")
+        first = stored(_candidates(index, query, hits).withColumn("place", F.row_number().over(likeliest)).filter(F.col("place") <= hits), "first-candidates")
         last = _scored(docs, F.broadcast(first), query).withColumn("rank", F.row_number().over(scores)).filter(F.col("rank") == hits)
         least = {r.item: r.score for r in last.collect()}
         candidates = stored(_candidates(index, query, hits, least), "candidates")
