@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["change_feed", "order_state", "product_export", "dlq_history", "capture_tables", "order_state_rebuilt", "order_state_generations"]
+TABLES = ["change_feed", "change_feed_next", "order_state", "product_export", "dlq_history", "capture_tables", "order_state_rebuilt", "order_state_generations"]
 
 
 def data_dir(scale: str) -> str:

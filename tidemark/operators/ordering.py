@@ -22,21 +22,32 @@ def _slices(df: DataFrame, keys: list[str], order: list[str], chunks: int | None
 def following(
     df: DataFrame, keys: list[str], order: list[str], value_col: str, out_col: str, chunks: int | None = None
 ) -> DataFrame:
-    """Add, per row, a struct that holds `value_col` of the same key's next row; null for its last row.
+    """Add, per row, a struct that holds `value_col` of the same key's next row; null for its last row."""
+    return _neighbour(df, keys, order, value_col, out_col, chunks, ahead=True)
 
-    The next row is looked up inside each slice of a key; a slice's last row takes the
-    first row of the key's next slice.
-    """
+
+def preceding(
+    df: DataFrame, keys: list[str], order: list[str], value_col: str, out_col: str, chunks: int | None = None
+) -> DataFrame:
+    """Add, per row, a struct that holds `value_col` of the same key's row before it; null for its first row."""
+    return _neighbour(df, keys, order, value_col, out_col, chunks, ahead=False)
+
+
+def _neighbour(
+    df: DataFrame, keys: list[str], order: list[str], value_col: str, out_col: str, chunks: int | None, ahead: bool
+) -> DataFrame:
+    """The neighbour is looked up inside each slice of a key; at a slice's edge it is in the key's next slice."""
     sliced = _slices(df, keys, order, chunks)
+    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
     value = F.struct(value_col)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    firsts = sliced.groupBy(*keys, "_slice").agg(F.min_by(value, F.struct(*order)).alias("_first"))
-    next_first = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_next_first")
+    edges = sliced.groupBy(*keys, "_slice").agg(edge(value, F.struct(*order)).alias("_edge"))
+    beyond = step("_edge").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_beyond")
     return (
-        sliced.withColumn("_next", F.lead(value).over(in_slice))
-        .join(firsts.select(*keys, "_slice", next_first), [*keys, "_slice"])
-        .withColumn(out_col, F.coalesce("_next", "_next_first"))
-        .drop("_next", "_next_first", "_slice")
+        sliced.withColumn("_near", step(value).over(in_slice))
+        .join(edges.select(*keys, "_slice", beyond), [*keys, "_slice"])
+        .withColumn(out_col, F.coalesce("_near", "_beyond"))
+        .drop("_near", "_beyond", "_slice")
     )
 
 

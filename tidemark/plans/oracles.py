@@ -419,6 +419,60 @@ FROM (
 ) AS h WHERE op <> 'd'
 """
 
+
+
+def _field_changes(table: str, field: str) -> str:
+    """Changes of `table` (a CTE) that gave `field` another value than the change before."""
+    new = f"CASE WHEN op <> 'd' THEN CAST({field} AS VARCHAR) END"
+    return f"""
+    SELECT '{table}' AS table_name, part AS "partition", off AS "offset", '{field}' AS field, id, op, old_value, new_value,
+           make_timestamp(src_ts_ms * 1000) AS changed_at
+    FROM (
+        SELECT *, {new} AS new_value, LAG({new}) OVER w AS old_value, ROW_NUMBER() OVER w AS place
+        FROM {table} WHERE lsn IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY lsn, off, part)
+    ) AS c
+    WHERE (place > 1 OR op = 'c') AND old_value IS DISTINCT FROM new_value"""
+
+
+_AUDITED = [("orders", f) for f in ORDERS_FIELDS if f != "id"] + [("customers", f) for f in CUSTOMERS_FIELDS if f != "id"]
+
+# Each field of orders and customers that a change gave another value.
+FIELD_AUDIT_TRAIL_SQL = f"""
+WITH orders AS MATERIALIZED ({VALID_ORDERS_CHANGES}), customers AS MATERIALIZED ({VALID_CUSTOMERS_CHANGES})
+{" UNION ALL ".join(_field_changes(*a) for a in _AUDITED)}
+"""
+
+# Each new order with the latest customer change up to its log position.
+ORDERS_WITH_CUSTOMER_THEN_SQL = f"""
+SELECT o.part AS "partition", o.off AS "offset", o.id, o.customer_id, make_timestamp(o.src_ts_ms * 1000) AS placed_at,
+       COALESCE(c.op <> 'd', FALSE) AS customer_found,
+       CASE WHEN c.op <> 'd' THEN c.name END AS customer_name,
+       CASE WHEN c.op <> 'd' THEN c.email END AS customer_email,
+       CASE WHEN c.op <> 'd' THEN c.phone END AS customer_phone
+FROM (SELECT * FROM ({VALID_ORDERS_CHANGES}) AS v WHERE op = 'c' AND lsn IS NOT NULL) AS o
+LEFT JOIN ({VALID_CUSTOMERS_CHANGES}) AS c ON c.id = o.customer_id AND c.lsn <= o.lsn
+QUALIFY ROW_NUMBER() OVER (PARTITION BY o.part, o.off ORDER BY c.lsn DESC NULLS LAST, c.off DESC, c.part DESC) = 1
+"""
+
+
+def _winning_orders(source: str) -> str:
+    changes = _envelope_changes(ORDERS_TOPIC, ORDERS_FIELDS, strict=True, source=source)
+    return f"SELECT * FROM ({changes}) AS c QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, off DESC) = 1"
+
+
+_BOTH_FEEDS = "(SELECT * FROM change_feed UNION ALL BY NAME SELECT * FROM change_feed_next) AS feeds"
+_REST = [f for f in ORDERS_FIELDS if f != "id"]
+
+# Orders whose row differs between the first part of the feed and both parts.
+ORDERS_NET_CHANGES_SQL = f"""
+SELECT a.id, CASE WHEN a.op = 'd' THEN 'delete' WHEN b.id IS NULL THEN 'insert' ELSE 'update' END AS action,
+       {", ".join(f"CASE WHEN a.op <> 'd' THEN a.{f} END AS {f}" for f in _REST)}, a.lsn AS _cdc_lsn
+FROM ({_winning_orders(_BOTH_FEEDS)}) AS a
+LEFT JOIN (SELECT * FROM ({_winning_orders("change_feed")}) AS w WHERE op <> 'd') AS b ON a.id = b.id
+WHERE CASE WHEN a.op = 'd' THEN b.id IS NOT NULL
+           ELSE b.id IS NULL OR {" OR ".join(f"a.{f} IS DISTINCT FROM b.{f}" for f in _REST)} END
+"""
+
 # Live orders with the live customer and product that they name.
 ORDERS_ENRICHED_SQL = f"""
 SELECT o.id, o.status, o.quantity, o.total_price, o.created_at,
@@ -910,6 +964,9 @@ FROM (
 
 # Statements whose every column is deterministic, keyed by the job they check.
 ORACLES: dict[str, str] = {
+    "field_audit_trail": FIELD_AUDIT_TRAIL_SQL,
+    "orders_with_customer_then": ORDERS_WITH_CUSTOMER_THEN_SQL,
+    "orders_net_changes": ORDERS_NET_CHANGES_SQL,
     "state_as_of": STATE_AS_OF_SQL,
     "orders_by_status": ORDERS_BY_STATUS_SQL,
     "orders_history": ORDERS_HISTORY_SQL,
