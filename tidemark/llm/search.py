@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from tidemark.llm.common import stored
 
 HITS = 20
+#: Times as many likely documents as hits are scored first, as some of them only seem to have a high score.
+FIRST_SHARE = 5
 BITS = 4096
 #: Times that a term occurs at least, each with a name of its own in the filter.
 TIMES = (1, 2, 4, 8)
@@ -230,8 +232,9 @@ def search_documents(docs: DataFrame, items: DataFrame, hits: int = HITS) -> Dat
         query = docs.sparkSession.sparkContext.broadcast(_Query([r.text for r in own], n, total, holding))
         likeliest = Window.partitionBy("item").orderBy(F.desc("likely"), "doc_id")
         scores = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-        # At most `hits` documents an item, so these may go to every executor.
-        first = stored(_candidates(index, query, hits).withColumn("place", F.row_number().over(likeliest)).filter(F.col("place") <= hits), "first-candidates")
+        # A fixed number of documents an item, so these may go to every executor.
+        likely = _candidates(index, query, FIRST_SHARE * hits).withColumn("place", F.row_number().over(likeliest))
+        first = stored(likely.filter(F.col("place") <= FIRST_SHARE * hits), "first-candidates")
         last = _scored(docs, F.broadcast(first), query).withColumn("rank", F.row_number().over(scores)).filter(F.col("rank") == hits)
         least = {r.item: r.score for r in last.collect()}
         candidates = stored(_candidates(index, query, hits, least), "candidates")
