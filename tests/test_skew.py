@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import ordering
 from tidemark.operators.ordering import prior_max, top_n_per_group
 
 
@@ -37,3 +38,17 @@ def test_top_n_per_group_ranks_by_order_and_ties(spark):
     top = top_n_per_group(df, ["g"], [F.col("n").desc(), F.col("id").asc()], 4)
     got = sorted((r.g, r["rank"], r.id) for r in top.collect())
     assert got == [("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("a", 4, 3), ("b", 1, 1), ("b", 2, 2)]
+
+
+def test_slices_multiply_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 50)
+    rows = [(7 if i % 2 else i % 90, i, i * 31 % 1000) for i in range(1500)]  # key 7 holds half the rows
+    df = spark.createDataFrame(rows, "key BIGINT, pos BIGINT, value BIGINT")
+    last, expected = {}, {}
+    for key, pos, value in rows:
+        expected[key, pos], last[key] = last.get(key), value
+    found = ordering.preceding(df, ["key"], ["pos"], "value", "before").collect()
+    assert {(r.key, r.pos): r.before and r.before.value for r in found} == expected
+    sliced, n = ordering._slices(df, ["key"], ["pos"], None)
+    assert n == 30
+    assert max(r["count"] for r in sliced.groupBy("_slice").count().collect()) < 150
